@@ -31,7 +31,7 @@ def canonical_events(raw: DataFrame, source_id: str = HEALTH_SOURCE) -> DataFram
     as a VARIANT ('{}' when the key is absent, JSON null kept as JSON null).
     """
     parsed = (raw.where(F.col("source_id") == source_id)
-              .select("raw_id", "external_id", "occurred_at", "ingested_at",
+              .select("raw_id", "external_id", "occurred_at", "ingested_at", "payload_hash",
                       F.expr("try_parse_json(payload_json)").alias("_p")))
     p = "_p"
     return parsed.select(
@@ -42,7 +42,7 @@ def canonical_events(raw: DataFrame, source_id: str = HEALTH_SOURCE) -> DataFram
         F.expr(f"coalesce(nullif({text_at(p, '$.timezone')}, ''), '{BUSINESS_ZONE}')").alias("timezone"),
         F.expr(parse_instant_sql(text_at(p, "$.fetched_at"))).alias("fetched_at"),
         F.expr(text_at(p, "$.api_method")).alias("api_method"),
-        "occurred_at", "ingested_at",
+        "occurred_at", "ingested_at", "payload_hash",
         F.expr(f"coalesce({var_at(p, '$.data')}, parse_json('{{}}'))").alias("data"),
     ).withColumn("data_json", F.expr("to_json(data)"))
 

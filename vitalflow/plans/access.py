@@ -66,3 +66,30 @@ def role_replace(spark: SparkSession, user_role: DataFrame, requests: DataFrame)
     result, rejected = acc.replace_roles(user_role, requests)
     write_table(rejected, table_path(spark, "app", "rejected_role_requests"))
     return write_table(result, table_path(spark, "app", "user_role"))
+
+
+# DuckDB statements of the same results, over views named after the tables.
+BOOTSTRAP_ROLES_SQL = """
+SELECT user_id,
+       CASE WHEN row_number() OVER (ORDER BY created_at, user_id) = 1 THEN 'super_admin' ELSE 'viewer' END
+           AS bootstrap_role,
+       split_part(email, '@', 1) AS display_name
+FROM user_account
+"""
+
+EMAIL_NORMALISE_SQL = """
+WITH n AS (SELECT user_id, email, lower(trim(email)) AS email_norm FROM user_account)
+SELECT user_id, email_norm, regexp_full_match(email_norm, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+') AS valid,
+       email_norm <> email AS changed, count(*) OVER (PARTITION BY email_norm) AS collision_count
+FROM n
+"""
+
+SESSION_STATE_SQL = """
+SELECT s.session_id, s.user_id,
+       CASE WHEN a.user_id IS NULL OR s.created_at > TIMESTAMPTZ '2026-03-01 00:00:00+00' THEN 'not_found'
+            WHEN coalesce(a.status, '') <> 'active' THEN 'disabled'
+            WHEN s.revoked_at IS NOT NULL AND s.revoked_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00' THEN 'revoked'
+            WHEN s.expires_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00' THEN 'expired'
+            ELSE 'ok' END AS state
+FROM user_session s LEFT JOIN user_account a USING (user_id)
+"""

@@ -106,3 +106,45 @@ def seed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     seeded = gov.seed_grants(_t(spark, data_dir, "role_permission"))
     written = write_table(seeded, table_path(spark, "app", "role_permission"))
     return written.select("role_code", "permission_code", "inserted")
+
+
+# DuckDB statements of the same results, over views named after the tables.
+CONNECTOR_HEALTH_SQL = """
+WITH systems(system_code) AS (VALUES ('health'), ('time'), ('income'), ('finance'), ('ability'),
+                                     ('relationship'), ('life'), ('security')),
+runs AS (SELECT * FROM sync_job WHERE status IN ('success', 'failed') AND finished_at IS NOT NULL),
+agg AS (SELECT system_code, max(finished_at) AS last_run_at,
+               arg_max(status, (finished_at, job_id)) AS last_status,
+               count(*) FILTER (WHERE status = 'success') AS success_count,
+               count(*) FILTER (WHERE status = 'failed') AS failure_count
+        FROM runs GROUP BY system_code)
+SELECT s.system_code, a.last_run_at, coalesce(a.last_status, 'never') AS last_status,
+       coalesce(a.success_count, 0)::BIGINT AS success_count, coalesce(a.failure_count, 0)::BIGINT AS failure_count
+FROM systems s LEFT JOIN agg a USING (system_code)
+"""
+
+LATEST_JOB_SQL = """
+SELECT system_code, connector_code, job_id, job_type, status, triggered_at, finished_at
+FROM (SELECT *, row_number() OVER (PARTITION BY system_code, connector_code
+                                   ORDER BY triggered_at DESC NULLS LAST, job_id DESC) AS rn FROM sync_job)
+WHERE rn = 1
+"""
+
+NEXT_QUEUED_JOB_SQL = """
+SELECT system_code, connector_code, job_id, job_type, triggered_at, queued_count
+FROM (SELECT *, row_number() OVER (PARTITION BY system_code, connector_code ORDER BY triggered_at, job_id) AS rn,
+             count(*) OVER (PARTITION BY system_code, connector_code) AS queued_count
+      FROM sync_job WHERE status = 'queued')
+WHERE rn = 1
+"""
+
+BACKFILL_DATES_SQL = """
+WITH b AS (SELECT job_id, system_code,
+                  CAST(backfill_start_at AT TIME ZONE 'Asia/Shanghai' AS DATE) AS s,
+                  CAST(backfill_end_at AT TIME ZONE 'Asia/Shanghai' AS DATE) AS e
+           FROM sync_job
+           WHERE job_type = 'backfill_once' AND backfill_start_at IS NOT NULL AND backfill_end_at IS NOT NULL)
+SELECT job_id, system_code, CAST(d AS DATE) AS fetch_date
+FROM b, LATERAL generate_series(s, e, INTERVAL 1 DAY) AS g(d)
+WHERE s <= e
+"""

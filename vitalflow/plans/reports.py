@@ -201,3 +201,13 @@ def annotation_admit(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = _targets(spark, data_dir)
     return ann.annotated(ann.admit(_t(spark, data_dir, "annotation"), targets), targets)
+
+
+# DuckDB statement of the same result, over views named after the tables.
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT occurred_at, count(*) AS event_count,
+       count(*) FILTER (WHERE ingested_at - occurred_at > INTERVAL 3 DAY) AS late_count,
+       max(floor(epoch(ingested_at - occurred_at) / 3600))::BIGINT AS max_delay_hours
+FROM raw_event WHERE source_id = 'wearable_health'
+GROUP BY occurred_at
+"""

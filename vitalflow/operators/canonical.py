@@ -31,24 +31,31 @@ def canonical_events(raw: DataFrame, source_id: str = HEALTH_SOURCE) -> DataFram
     as a VARIANT ('{}' when the key is absent, JSON null kept as JSON null).
     """
     parsed = (raw.where(F.col("source_id") == source_id)
-              .select("raw_id", "external_id", "occurred_at", "ingested_at", "payload_hash",
+              .select("raw_id", "external_id", "occurred_at", "ingested_at", "payload_hash", "payload_json",
                       F.expr("try_parse_json(payload_json)").alias("_p")))
     p = "_p"
+
+    def field(name: str) -> str:
+        return f"get_json_object(payload_json, '$.{name}')"
+
     return parsed.select(
         F.col("raw_id").alias("health_event_id"), "raw_id", "external_id",
-        F.expr(text_at(p, "$.account_ref")).alias("account_ref"),
-        F.expr(text_at(p, "$.metric_type")).alias("metric_type"),
-        F.expr(strict_date_sql(text_at(p, "$.metric_date"))).alias("metric_date"),
-        F.expr(f"coalesce(nullif({text_at(p, '$.timezone')}, ''), '{BUSINESS_ZONE}')").alias("timezone"),
-        F.expr(parse_instant_sql(text_at(p, "$.fetched_at"))).alias("fetched_at"),
-        F.expr(text_at(p, "$.api_method")).alias("api_method"),
+        F.expr(field("account_ref")).alias("account_ref"),
+        F.expr(field("metric_type")).alias("metric_type"),
+        F.expr(strict_date_sql(field("metric_date"))).alias("metric_date"),
+        F.expr(f"coalesce(nullif({field('timezone')}, ''), '{BUSINESS_ZONE}')").alias("timezone"),
+        F.expr(parse_instant_sql(field("fetched_at"))).alias("fetched_at"),
+        F.expr(field("api_method")).alias("api_method"),
         "occurred_at", "ingested_at", "payload_hash",
         F.expr(f"coalesce({var_at(p, '$.data')}, parse_json('{{}}'))").alias("data"),
     ).withColumn("data_json", F.expr("to_json(data)"))
 
 
 def events_from_table(canonical: DataFrame) -> DataFrame:
-    """Re-attach the parsed `data` VARIANT to rows read back from a canonical event table."""
+    """Re-attach the parsed `data` VARIANT to rows read back from a canonical event table.
+
+    Filters on the returned frame should use the plain columns only; see metric_rows.
+    """
     return canonical.withColumn("data", F.expr("coalesce(try_parse_json(data_json), parse_json('{}'))"))
 
 
@@ -110,7 +117,8 @@ def with_special_metrics(events: DataFrame) -> DataFrame:
 def special_metrics(events: DataFrame) -> DataFrame:
     """health_event_id x metric_name rows of the six headline metrics."""
     return (with_special_metrics(events.select("health_event_id", "data"))
-            .select("health_event_id", F.expr("inline(specials)"))
+            .select("health_event_id", F.expr("inline_outer(specials)"))
+            .where(F.col("metric_name").isNotNull())
             .select("health_event_id", "metric_name", "metric_value_num", "metric_unit",
                     "value_source_path"))
 
@@ -121,28 +129,26 @@ def max_payload_depth(df: DataFrame, text_col: str) -> int:
     return int(depth or 0)
 
 
-def json_leaves(events: DataFrame, depth: int, carry: list[str] | None = None) -> DataFrame:
-    """Flatten `data` into one row per scalar node below the root.
-
-    `depth` must be at least the nesting depth of the data (see max_payload_depth);
-    each level is one LATERAL variant_explode_outer step in the same stage.
-    Scalars and empty containers pass through a step unchanged.
-    """
-    carry = list(carry or [])
-    keep = ", ".join(["c.health_event_id"] + [f"c.`{k}`" for k in carry])
-    cur = events.select("health_event_id", *carry, F.lit("$").alias("path"), F.col("data").alias("v"))
-    spark = events.sparkSession
+def _explode_levels(start: DataFrame, depth: int, keep: list[str]) -> DataFrame:
+    """Apply `depth` LATERAL variant_explode_outer steps to (path, v); other columns ride along."""
+    spark = start.sparkSession
+    cols = ", ".join(f"c.`{k}`" for k in keep)
+    cur = start
     for _ in range(max(depth, 1)):
         cur = spark.sql(
-            f"SELECT {keep}, "
+            f"SELECT {cols}, "
             "CASE WHEN e.pos IS NULL THEN c.path "
             "WHEN e.key IS NULL THEN concat(c.path, '[', e.pos, ']') "
             "ELSE concat(c.path, '.', e.key) END AS path, "
             "CASE WHEN e.pos IS NULL THEN c.v ELSE e.value END AS v "
             "FROM {cur} AS c, LATERAL variant_explode_outer(c.v) AS e", cur=cur)
+    return cur
+
+
+def _typed_leaves(cur: DataFrame, keep: list[str]) -> DataFrame:
     typed = cur.where(F.col("path") != "$").withColumn("value_type", F.expr(kind_sql("v")))
     return (typed.where(F.col("value_type").isin("number", "string", "boolean", "null"))
-            .select("health_event_id", *carry, "path", "value_type",
+            .select(*keep, "path", "value_type",
                     F.expr("CASE WHEN value_type IN ('string', 'boolean') "
                            "THEN try_variant_get(v, '$', 'string') END").alias("value_text"),
                     F.expr(f"CASE WHEN value_type = 'number' "
@@ -150,6 +156,18 @@ def json_leaves(events: DataFrame, depth: int, carry: list[str] | None = None) -
                     .alias("value_num")))
 
 
+def json_leaves(events: DataFrame, depth: int, carry: list[str] | None = None) -> DataFrame:
+    """Flatten `data` into one row per scalar node below the root.
+
+    `depth` must be at least the nesting depth of the data (see max_payload_depth);
+    each level is one LATERAL variant_explode_outer step in the same stage.
+    Scalars and empty containers pass through a step unchanged.
+    """
+    keep = ["health_event_id"] + list(carry or [])
+    start = events.select(*keep, F.lit("$").alias("path"), F.col("data").alias("v"))
+    return _typed_leaves(_explode_levels(start, depth, keep), keep)
+
+
 def flatten_input(events: DataFrame) -> DataFrame:
     """Events whose payload is flattened: known metric type other than activities."""
     return events.where(F.col("metric_type").isNotNull() & (F.col("metric_type") != "activities"))
@@ -168,19 +186,43 @@ UNIT_RULES_SQL = ("CASE WHEN path RLIKE '(?i)heart_?rate|bpm' THEN 'bpm' "
                   "WHEN path RLIKE '(?i)percent|spo2' THEN '%' END")
 
 
-def metric_rows(events: DataFrame, depth: int) -> DataFrame:
+def metric_rows(events: DataFrame, depth: int, stage_dir: str | None = None) -> DataFrame:
     """Long canonical metric table: headline metrics, typed payload leaves, fallback rows.
 
-    The headline metrics are found in the same pass that starts the flatten; only
-    events without any headline metric need the anti-join for the fallback row.
+    One pass over the parsed payloads: each event starts a node list holding its
+    headline-metric rows, a marker row (the would-be fallback row, flagged no_data
+    or parse_failed), and, when its payload is flattened, the payload root; the
+    explode chain then expands only the root.  No filter touches a payload-derived
+    column before the chain, so Catalyst never re-inlines the JSON parse into a
+    pushed-down predicate.  With `stage_dir` the pass is written once and the
+    fallback (markers of events that produced nothing) is resolved from the
+    written rows by one anti-join on ids, so payloads are parsed exactly once.
     """
-    base = with_special_metrics(events.select("health_event_id", *METRIC_EVENT_CARRY, "data",
-                                              "data_json"))
-    specials = (base.select("health_event_id", *METRIC_EVENT_CARRY, F.expr("inline(specials)"))
-                .select("health_event_id", *METRIC_EVENT_CARRY, "metric_name", "metric_value_num",
-                        F.lit(None).cast("string").alias("metric_value_text"), "metric_unit",
-                        "value_source_path", F.lit("ok").alias("quality_flag")))
-    leaves = json_leaves(flatten_input(base), depth, METRIC_EVENT_CARRY)
+    base = with_special_metrics(events.select("health_event_id", *METRIC_EVENT_CARRY, "data"))
+    eligible = "metric_type IS NOT NULL AND metric_type <> 'activities'"
+    root = ("named_struct('kind', 'leaf', 'path', '$', 'v', data, 'metric_name', CAST(NULL AS string), "
+            f"'metric_value_num', CAST(NULL AS {DECIMAL}), 'metric_unit', CAST(NULL AS string))")
+    marker = ("named_struct('kind', 'marker', 'path', '$', 'v', CAST(NULL AS variant), "
+              f"'metric_name', 'event_payload', 'metric_value_num', CAST(NULL AS {DECIMAL}), "
+              "'metric_unit', CASE WHEN to_json(data) IN ('{}', '[]') THEN 'no_data' ELSE 'parse_failed' END)")
+    special = ("transform(specials, x -> named_struct('kind', 'special', 'path', x.value_source_path, "
+               "'v', CAST(NULL AS variant), 'metric_name', x.metric_name, 'metric_value_num', x.metric_value_num, "
+               "'metric_unit', x.metric_unit))")
+    nodes = f"concat({special}, array({marker}), CASE WHEN {eligible} THEN array({root}) ELSE array() END)"
+    keep = ["health_event_id", *METRIC_EVENT_CARRY, "kind", "s_name", "s_num", "s_unit"]
+    start = (base.select("health_event_id", *METRIC_EVENT_CARRY, F.expr(f"inline_outer({nodes})"))
+             .where(F.col("kind").isNotNull())
+             .withColumnRenamed("metric_name", "s_name").withColumnRenamed("metric_value_num", "s_num")
+             .withColumnRenamed("metric_unit", "s_unit"))
+    cur = _explode_levels(start, depth, keep)
+    named = (cur.where(F.col("kind") != "leaf")
+             .select("health_event_id", *METRIC_EVENT_CARRY, "kind", F.col("s_name").alias("metric_name"),
+                     F.col("s_num").alias("metric_value_num"),
+                     F.lit(None).cast("string").alias("metric_value_text"),
+                     F.when(F.col("kind") == "special", F.col("s_unit")).alias("metric_unit"),
+                     F.col("path").alias("value_source_path"),
+                     F.when(F.col("kind") == "special", F.lit("ok")).otherwise(F.col("s_unit")).alias("quality_flag")))
+    leaves = _typed_leaves(cur.where(F.col("kind") == "leaf"), ["health_event_id", *METRIC_EVENT_CARRY])
     leaf_rows = (leaves.where(F.col("value_type") != "null")
                  .withColumn("metric_name", F.expr(
                      "lower(regexp_replace(regexp_replace(path, '[^A-Za-z0-9]+', '_'), '^_+|_+$', ''))"))
@@ -189,20 +231,17 @@ def metric_rows(events: DataFrame, depth: int) -> DataFrame:
                  .withColumn("metric_value_text", F.expr(
                      "CASE WHEN metric_value_num IS NULL THEN nullif(value_text, '') END"))
                  .where("metric_value_num IS NOT NULL OR char_length(metric_value_text) <= 128")
-                 .select("health_event_id", *METRIC_EVENT_CARRY, "metric_name", "metric_value_num",
-                         "metric_value_text", F.expr(UNIT_RULES_SQL).alias("metric_unit"),
+                 .select("health_event_id", *METRIC_EVENT_CARRY, F.lit("leaf").alias("kind"), "metric_name",
+                         "metric_value_num", "metric_value_text", F.expr(UNIT_RULES_SQL).alias("metric_unit"),
                          F.col("path").alias("value_source_path"), F.lit("ok").alias("quality_flag")))
-    candidates = base.where(F.size("specials") == 0)
-    fallback = (candidates.join(leaf_rows.select("health_event_id"), "health_event_id", "left_anti")
-                .select("health_event_id", *METRIC_EVENT_CARRY,
-                        F.lit("event_payload").alias("metric_name"),
-                        F.lit(None).cast(DECIMAL).alias("metric_value_num"),
-                        F.lit(None).cast("string").alias("metric_value_text"),
-                        F.lit(None).cast("string").alias("metric_unit"),
-                        F.lit("$").alias("value_source_path"),
-                        F.expr("CASE WHEN data_json IN ('{}', '[]') THEN 'no_data' "
-                               "ELSE 'parse_failed' END").alias("quality_flag")))
-    rows = specials.unionByName(leaf_rows).unionByName(fallback)
+    staged = named.unionByName(leaf_rows)
+    if stage_dir is not None:
+        from vitalflow.plans.storage import write_table
+        staged = write_table(staged, stage_dir)
+    produced = staged.where(F.col("kind") != "marker")
+    fallback = (staged.where(F.col("kind") == "marker")
+                .join(produced.select("health_event_id"), "health_event_id", "left_anti"))
+    rows = produced.unionByName(fallback)
     return rows.select(*CANONICAL_METRIC_COLUMNS).withColumn("metric_row_id", F.expr(
         "md5(concat_ws('::', health_event_id, metric_name, value_source_path, "
         "coalesce(cast(metric_value_num AS string), ''), coalesce(metric_value_text, '')))"))

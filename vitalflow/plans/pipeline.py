@@ -18,7 +18,7 @@ from vitalflow.operators import canonical as can
 from vitalflow.operators import domain as dom
 from vitalflow.operators import mart
 from vitalflow.plans.storage import write_table
-from vitalflow.session import table_path
+from vitalflow.session import new_run_dir, table_path
 from vitalflow.sources.tables import read_table
 
 
@@ -52,7 +52,8 @@ class LayerBuilder:
         return self._memo("depth", compute)
 
     def metric_rows(self) -> DataFrame:
-        return self._memo("metric_rows", lambda: can.metric_rows(self.events(), self.depth()))
+        return self._memo("metric_rows", lambda: can.metric_rows(
+            self.events(), self.depth(), new_run_dir(self.spark, "metric_rows_stage")))
 
     def canonical_metric_daily(self) -> DataFrame:
         return self.metric_rows().select(*can.CANONICAL_METRIC_COLUMNS)

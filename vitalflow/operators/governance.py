@@ -80,7 +80,8 @@ def resolve_config(connector_option: DataFrame) -> DataFrame:
     false_list = ", ".join(f"'{w}'" for w in FALSE_WORDS)
     resolved = cfg.select(
         "system_code", "connector_code",
-        F.expr(f"coalesce(cast(least(greatest({raw_fd}, {lo}), {hi}) AS int), {DEFAULT_FETCH_DAYS})")
+        F.expr(f"CASE WHEN ({raw_fd}) IS NULL THEN {DEFAULT_FETCH_DAYS} "
+               f"ELSE cast(least(greatest({raw_fd}, {lo}), {hi}) AS int) END")
         .alias("fetch_days"),
         F.expr(f"CASE WHEN {is_string_sql(tz)} THEN try_variant_get(_c, '$.timezone', 'string') END")
         .alias("_tz"),

@@ -191,3 +191,49 @@ def rate_limit_decisions(access_log: DataFrame, limit: int = 30, window_s: int =
     segs = independent_segments(per_instant, window_s)
     return (segs.groupBy("action", "ip", "seg_start")
             .applyInPandas(_decide_segment(limit, window_s), RATE_LIMIT_OUT))
+
+
+# ---------------------------------------------------------------- profiles
+
+PROFILE_COLUMNS = ["user_id", "display_name", "timezone", "gender", "birth_date", "height_cm", "weight_kg",
+                   "updated_at"]
+PROFILE_DDL = ("user_id string, display_name string, timezone string, gender string, birth_date date, "
+               "height_cm decimal(6,2), weight_kg decimal(6,2), updated_at timestamp")
+DEFAULT_PROFILE_ZONE = "Asia/Shanghai"
+
+
+def upsert_profiles(stored: DataFrame, submissions: DataFrame, batch_time) -> tuple[DataFrame, DataFrame]:
+    """Full-overwrite upsert of profile submissions (one per user, the latest submitted wins).
+
+    Returns (new profile table, rejected submissions).  A submission needs a
+    non-blank display name.
+    """
+    ok = F.char_length(F.trim("display_name")) > 0
+    latest = (submissions.groupBy("user_id")
+              .agg(F.max_by(F.struct(*[c for c in submissions.columns if c != "user_id"]), "submitted_at").alias("s"))
+              .select("user_id", "s.*"))
+    accepted = latest.where(ok)
+    rejected = latest.where(~ok | F.col("display_name").isNull())
+    new = accepted.select("user_id", F.trim("display_name").alias("display_name"),
+                          F.coalesce(F.col("timezone"), F.lit(DEFAULT_PROFILE_ZONE)).alias("timezone"),
+                          "gender", F.col("birth_date").cast("date"), F.col("height_cm").cast("decimal(6,2)"),
+                          F.col("weight_kg").cast("decimal(6,2)"), F.lit(batch_time).cast("timestamp").alias("updated_at"))
+    kept = stored.select(*PROFILE_COLUMNS).join(new.select("user_id"), "user_id", "left_anti")
+    return kept.unionByName(new), rejected
+
+
+def profiles_with_defaults(user_account: DataFrame, profiles: DataFrame, submitted: DataFrame) -> DataFrame:
+    """One profile view per account: stored profile or defaults, and the completed flag."""
+    done = submitted.select("user_id").distinct().withColumn("_submitted", F.lit(True))
+    p = profiles.withColumn("_has", F.lit(True))
+    local = F.substring_index("email", "@", 1)
+    return (user_account.select("user_id", "email", "profile_completed")
+            .join(p, "user_id", "left").join(done, "user_id", "left")
+            .select("user_id",
+                    F.when(F.col("_has"), F.col("display_name"))
+                    .otherwise(F.when(local == "", F.lit("user")).otherwise(local)).alias("display_name"),
+                    F.when(F.col("_has"), F.col("timezone")).otherwise(F.lit(DEFAULT_PROFILE_ZONE)).alias("timezone"),
+                    "gender", "birth_date", "height_cm", "weight_kg",
+                    (F.coalesce("profile_completed", F.lit(False)) | F.coalesce("_submitted", F.lit(False)))
+                    .alias("profile_completed"),
+                    F.when(F.col("_has"), F.lit("stored")).otherwise(F.lit("default")).alias("profile_source")))

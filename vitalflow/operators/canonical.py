@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.functions.jsonpaths import (is_number_sql, is_string_sql, json_depth_sql,
-                                           kind_sql, text_at, var_at)
+from vitalflow.functions.jsonpaths import NUMBER_TYPES_RE, json_depth_sql, text_at, var_at
 from vitalflow.functions.numeric import (DECIMAL, divide_round4, finite_decimal_text,
                                          plain_decimal_text)
 from vitalflow.functions.timeutil import (BUSINESS_ZONE, parse_instant_sql, strict_date_sql)
@@ -82,21 +81,22 @@ SPECIAL_METRICS = [
 SPECIAL_METRIC_NAMES = [m[0] for m in SPECIAL_METRICS]
 
 
-def _number_at(v: str, path: str) -> str:
-    """SQL: decimal at a path when it holds a JSON number or a plain-decimal string."""
-    x = var_at(v, path)
-    s = f"try_variant_get({x}, '$', 'string')"
-    return (f"CASE WHEN {is_number_sql(x)} THEN try_cast({s} AS {DECIMAL}) "
-            f"WHEN {is_string_sql(x)} THEN {plain_decimal_text(s)} END")
-
-
 def _special_value_columns(data: str = "data"):
-    cols = []
-    for name, _unit, _label, paths, divisor in SPECIAL_METRICS:
-        first = "coalesce(" + ", ".join(_number_at(data, p) for p in paths) + ")"
+    """Per path: the JSON value once, its type once, then the decimal it holds (if any)."""
+    fetch, typed, values = [], [], []
+    for m, (name, _unit, _label, paths, divisor) in enumerate(SPECIAL_METRICS):
+        cands = []
+        for k, path in enumerate(paths):
+            x, t = f"_sx{m}_{k}", f"_st{m}_{k}"
+            fetch.append(F.expr(var_at(data, path)).alias(x))
+            typed.append(F.expr(f"schema_of_variant({x})").alias(t))
+            s = f"try_variant_get({x}, '$', 'string')"
+            cands.append(f"CASE WHEN {t} RLIKE '{NUMBER_TYPES_RE}' THEN try_cast({s} AS {DECIMAL}) "
+                         f"WHEN {t} = 'STRING' THEN {plain_decimal_text(s)} END")
+        first = "coalesce(" + ", ".join(cands) + ")"
         col = divide_round4(first, divisor) if divisor != 1 else F.expr(first)
-        cols.append(col.alias(f"_sm_{name}"))
-    return cols
+        values.append(col.alias(f"_sm_{name}"))
+    return fetch, typed, values
 
 
 def _special_rows_sql() -> str:
@@ -110,7 +110,10 @@ def _special_rows_sql() -> str:
 def with_special_metrics(events: DataFrame) -> DataFrame:
     """Adds `specials`: array of the headline metric rows found in each event, in one pass."""
     extra = [c for c in events.columns]
-    return (events.select(*extra, *_special_value_columns())
+    fetch, typed, values = _special_value_columns()
+    step1 = events.select(*extra, *fetch)
+    step2 = step1.select(*step1.columns, *typed)
+    return (step2.select(*extra, *values)
             .select(*extra, F.expr(_special_rows_sql()).alias("specials")))
 
 
@@ -145,8 +148,15 @@ def _explode_levels(start: DataFrame, depth: int, keep: list[str]) -> DataFrame:
     return cur
 
 
+KIND_FROM_TYPE_SQL = ("CASE WHEN _t RLIKE '^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)' THEN 'number' "
+                      "WHEN _t = 'STRING' THEN 'string' WHEN _t = 'BOOLEAN' THEN 'boolean' "
+                      "WHEN _t = 'VOID' THEN 'null' WHEN _t LIKE 'OBJECT%' THEN 'object' "
+                      "WHEN _t LIKE 'ARRAY%' THEN 'array' END")
+
+
 def _typed_leaves(cur: DataFrame, keep: list[str]) -> DataFrame:
-    typed = cur.where(F.col("path") != "$").withColumn("value_type", F.expr(kind_sql("v")))
+    typed = (cur.where(F.col("path") != "$").withColumn("_t", F.expr("schema_of_variant(v)"))
+             .withColumn("value_type", F.expr(KIND_FROM_TYPE_SQL)))
     return (typed.where(F.col("value_type").isin("number", "string", "boolean", "null"))
             .select(*keep, "path", "value_type",
                     F.expr("CASE WHEN value_type IN ('string', 'boolean') "
@@ -179,11 +189,16 @@ CANONICAL_METRIC_COLUMNS = ["health_event_id", "raw_id", "account_ref", "metric_
                             "metric_name", "metric_value_num", "metric_value_text", "metric_unit",
                             "value_source_path", "quality_flag", "occurred_at", "ingested_at"]
 
-UNIT_RULES_SQL = ("CASE WHEN path RLIKE '(?i)heart_?rate|bpm' THEN 'bpm' "
-                  "WHEN path RLIKE '(?i)duration|second|time' THEN 'seconds' "
-                  "WHEN path RLIKE '(?i)distance|meter' THEN 'meters' "
-                  "WHEN path RLIKE '(?i)calorie|kcal' THEN 'kcal' "
-                  "WHEN path RLIKE '(?i)percent|spo2' THEN '%' END")
+# Unit by the first matching word in the path (case-insensitive):
+# heart_?rate|bpm -> bpm, duration|second|time -> seconds, distance|meter -> meters,
+# calorie|kcal -> kcal, percent|spo2 -> %.  Substring tests on the lower-cased path
+# state the same rules without running five regular expressions per leaf.
+UNIT_RULES_SQL = ("CASE WHEN contains(_lp, 'heartrate') OR contains(_lp, 'heart_rate') OR contains(_lp, 'bpm') "
+                  "THEN 'bpm' "
+                  "WHEN contains(_lp, 'duration') OR contains(_lp, 'second') OR contains(_lp, 'time') THEN 'seconds' "
+                  "WHEN contains(_lp, 'distance') OR contains(_lp, 'meter') THEN 'meters' "
+                  "WHEN contains(_lp, 'calorie') OR contains(_lp, 'kcal') THEN 'kcal' "
+                  "WHEN contains(_lp, 'percent') OR contains(_lp, 'spo2') THEN '%' END")
 
 
 def metric_rows(events: DataFrame, depth: int, stage_dir: str | None = None) -> DataFrame:
@@ -225,7 +240,8 @@ def metric_rows(events: DataFrame, depth: int, stage_dir: str | None = None) ->
     leaves = _typed_leaves(cur.where(F.col("kind") == "leaf"), ["health_event_id", *METRIC_EVENT_CARRY])
     leaf_rows = (leaves.where(F.col("value_type") != "null")
                  .withColumn("metric_name", F.expr(
-                     "lower(regexp_replace(regexp_replace(path, '[^A-Za-z0-9]+', '_'), '^_+|_+$', ''))"))
+                     "lower(trim(BOTH '_' FROM regexp_replace(path, '[^A-Za-z0-9]+', '_')))"))
+                 .withColumn("_lp", F.lower("path"))
                  .withColumn("metric_value_num", F.expr(
                      f"coalesce(value_num, {plain_decimal_text('value_text')})"))
                  .withColumn("metric_value_text", F.expr(

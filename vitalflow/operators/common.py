@@ -40,3 +40,14 @@ def global_position(df: DataFrame, order: list, materialise_at: str) -> DataFram
     return (tagged.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .withColumn("position", (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
             .drop("_rid", "_pid", "_local", "_offset"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrived in fewer partitions than the cluster has cores.
+
+    Parsing JSON is CPU-heavy per row; a small table stored as one or two row
+    groups would otherwise be parsed by one or two tasks.  Large inputs already
+    have at least as many splits as cores and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

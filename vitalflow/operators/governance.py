@@ -316,3 +316,40 @@ def seed_grants(role_permission: DataFrame) -> DataFrame:
     new = (seeds.join(existing, ["role_code", "permission_code"], "left_anti")
            .withColumn("created_at", F.current_timestamp()).withColumn("inserted", F.lit(True)))
     return existing.unionByName(new)
+
+
+def cycle_stats(sync_job: DataFrame, request_audit: DataFrame, system_code: str = "health",
+                source_id: str = "wearable_health", bucket_s: int = 3600) -> DataFrame:
+    """Per started sync job: the ingest sends recorded while it ran, and the resulting status.
+
+    Audit rows are matched to the job whose [started_at, finished_at] contains their
+    received_at (the latest-started one when runs overlap).  The range join is an
+    equi-join on hour buckets (each job is exploded into the few buckets it spans)
+    followed by the exact interval filter, so no cross product is formed.
+    """
+    jobs = (sync_job.where((F.col("system_code") == system_code) & F.col("started_at").isNotNull())
+            .select("job_id", "system_code", "connector_code", "started_at",
+                    F.coalesce("finished_at", "started_at").alias("_end")))
+    b = F.lit(bucket_s * 1_000_000)
+    jb = jobs.withColumn("_bucket", F.explode(F.sequence(F.floor(F.unix_micros("started_at") / b),
+                                                         F.floor(F.unix_micros("_end") / b))))
+    audit = (request_audit.where(F.col("source_id") == source_id)
+             .select("request_id", "received_at", "status", "error_code",
+                     F.floor(F.unix_micros("received_at") / b).alias("_bucket")))
+    hits = (audit.join(jb, "_bucket")
+            .where((F.col("received_at") >= F.col("started_at")) & (F.col("received_at") <= F.col("_end"))))
+    owner = (hits.groupBy("request_id", "received_at", "status", "error_code")
+             .agg(F.max_by("job_id", F.struct("started_at", "job_id")).alias("job_id")))
+    per = owner.groupBy("job_id").agg(
+        F.count_if(F.col("status") == "ok").alias("ingested_count"),
+        F.count_if((F.col("status") == "ok") & F.col("error_code").isNotNull()).alias("replayed_count"),
+        F.count_if(F.col("status") == "error").alias("failed_count"),
+        F.count_if(F.col("status") == "received").alias("pending_count"),
+        F.count(F.lit(1)).alias("send_count"))
+    out = jobs.join(per, "job_id", "left").fillna(0, ["ingested_count", "replayed_count", "failed_count",
+                                                      "pending_count", "send_count"])
+    return out.select("job_id", "system_code", "connector_code", "send_count", "ingested_count", "replayed_count",
+                      "failed_count", "pending_count",
+                      F.when(F.col("failed_count") == 0, "success").otherwise("failed").alias("cycle_status"),
+                      F.when(F.col("failed_count") > 0, F.format_string("%d of %d sends failed", "failed_count",
+                                                                         "send_count")).alias("message"))

@@ -93,3 +93,20 @@ SELECT s.session_id, s.user_id,
             ELSE 'ok' END AS state
 FROM user_session s LEFT JOIN user_account a USING (user_id)
 """
+
+
+def profile_upsert(spark: SparkSession, user_account: DataFrame, submissions: DataFrame,
+                   stored_profiles: DataFrame | None = None) -> DataFrame:
+    """Apply profile submissions, mark the accounts completed, write both tables, return the profile view."""
+    import datetime as dt
+    stored = stored_profiles if stored_profiles is not None else spark.createDataFrame([], acc.PROFILE_DDL)
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    profiles, rejected = acc.upsert_profiles(stored, submissions, now)
+    profiles = write_table(profiles, table_path(spark, "app", "user_profile"))
+    write_table(rejected, table_path(spark, "app", "rejected_profiles"))
+    accepted = submissions.join(profiles.select("user_id"), "user_id", "left_semi")
+    view = acc.profiles_with_defaults(user_account, profiles, accepted)
+    accounts = (user_account.join(view.select("user_id", F.col("profile_completed").alias("_pc")), "user_id")
+                .withColumn("profile_completed", F.col("_pc")).drop("_pc"))
+    write_table(accounts, table_path(spark, "app", "user_account"))
+    return view

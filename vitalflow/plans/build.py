@@ -46,7 +46,7 @@ REQUIRED = {"canonical_event": ["health_event_id", "raw_id", "occurred_at", "ing
 QUALITY_FLAGS = ["ok", "no_data", "parse_failed", "not_supported"]
 
 
-def _layer_plan(name: str, raw: DataFrame, t: dict) -> DataFrame:
+def _layer_plan(name: str, raw: DataFrame, t: dict, out_root: str) -> DataFrame:
     if name == "canonical_event":
         return can.canonical_events(raw).select(*can.CANONICAL_EVENT_COLUMNS, "payload_hash")
     if name == "canonical_metric_daily":
@@ -96,7 +96,8 @@ def run_layered_build(spark: SparkSession, raw: DataFrame, out_root: str,
         if failed:
             report.append((name, None, "skipped"))
             continue
-        written = write_table(_layer_plan(name, raw, tables), os.path.join(out_root, name), PARTITION_COLUMN[name])
+        written = write_table(_layer_plan(name, raw, tables, out_root), os.path.join(out_root, name),
+                              PARTITION_COLUMN[name])
         tables[name] = written
         ok = all(all(r["passed"] for r in c.collect()) for c in layer_checks(name, written, tables))
         report.append((name, written.count(), "passed" if ok else "failed"))

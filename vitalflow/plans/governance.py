@@ -148,3 +148,8 @@ SELECT job_id, system_code, CAST(d AS DATE) AS fetch_date
 FROM b, LATERAL generate_series(s, e, INTERVAL 1 DAY) AS g(d)
 WHERE s <= e
 """
+
+
+def cycle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest sends recorded during each health sync run, and the run status they imply."""
+    return gov.cycle_stats(_t(spark, data_dir, "sync_job"), _t(spark, data_dir, "request_audit"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitalflow.operators import canonical as can
 from vitalflow.operators import domain as dom
 from vitalflow.operators import mart
+from vitalflow.operators.common import spread
 from vitalflow.plans.storage import write_table
 from vitalflow.session import new_run_dir, table_path
 from vitalflow.sources.tables import read_table
@@ -40,7 +41,7 @@ class LayerBuilder:
         return self.raw.sparkSession
 
     def events(self) -> DataFrame:
-        return self._memo("events", lambda: can.canonical_events(self.raw))
+        return self._memo("events", lambda: can.canonical_events(spread(self.raw)))
 
     def canonical_event(self) -> DataFrame:
         return self.events().select(*can.CANONICAL_EVENT_COLUMNS)

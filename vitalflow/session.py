@@ -52,7 +52,8 @@ def workspace_root(spark: SparkSession) -> str:
     root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, WORKSPACE_SUBDIR)
+    # One folder per application, so concurrent applications never write the same table path.
+    return os.path.join(root, WORKSPACE_SUBDIR, spark.sparkContext.applicationId)
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:

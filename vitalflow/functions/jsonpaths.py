@@ -45,3 +45,12 @@ def json_depth_sql(text_sql: str) -> str:
     return (f"aggregate(split({brackets}, ''), named_struct('d', 0, 'm', 0), "
             f"(acc, c) -> named_struct('d', acc.d + {step}, 'm', greatest(acc.m, acc.d + {step})), "
             f"acc -> acc.m)")
+
+
+# Leading/trailing white space as Python's str.strip() sees it (Unicode spaces and the
+# ASCII separators \x1c-\x1f), for rules written as "trim" over user-entered text.
+STRIP_WS_RE = "(?U)^[\\\\s\\\\x1c-\\\\x1f]+|[\\\\s\\\\x1c-\\\\x1f]+$"
+
+
+def strip_ws_sql(text_sql: str) -> str:
+    return f"regexp_replace({text_sql}, '{STRIP_WS_RE}', '')"

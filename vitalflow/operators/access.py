@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalflow.functions.jsonpaths import strip_ws_sql
 from vitalflow.operators.common import small_side
 
 ROLE_CODES = ["super_admin", "admin", "analyst", "viewer"]
@@ -87,7 +88,7 @@ def session_revoke(user_session: DataFrame, user_account: DataFrame, as_of) -> D
 
 def normalise_emails(user_account: DataFrame) -> DataFrame:
     """Trimmed lower-case email, validity, and how many accounts share it."""
-    norm = user_account.select("user_id", "email", F.lower(F.trim("email")).alias("email_norm"))
+    norm = user_account.select("user_id", "email", F.lower(F.expr(strip_ws_sql("email"))).alias("email_norm"))
     counts = norm.groupBy("email_norm").agg(F.count(F.lit(1)).alias("collision_count"))
     return (norm.join(counts, "email_norm", "left")
             .select("user_id", "email_norm",
@@ -103,7 +104,7 @@ def replace_roles(user_role: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     with their unsupported entries).  Valid requests replace all of a user's rows.
     """
     allowed = F.array(*[F.lit(r) for r in ROLE_CODES])
-    req = (requests.withColumn("_items", F.filter(F.transform("requested", lambda x: F.trim(x)),
+    req = (requests.withColumn("_items", F.filter(F.expr(f"transform(requested, x -> {strip_ws_sql('x')})"),
                                                   lambda x: x != ""))
            .withColumn("_bad", F.array_distinct(F.array_except("_items", allowed)))
            .withColumn("_valid", (F.size("_items") > 0) & (F.size("_bad") == 0)))

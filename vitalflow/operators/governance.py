@@ -7,7 +7,7 @@ import zoneinfo
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalflow.functions.jsonpaths import is_number_sql, is_string_sql
+from vitalflow.functions.jsonpaths import is_number_sql, is_string_sql, strip_ws_sql
 from vitalflow.functions.timeutil import BUSINESS_ZONE, local_date_sql
 from vitalflow.operators.common import small_side
 
@@ -75,7 +75,7 @@ def resolve_config(connector_option: DataFrame) -> DataFrame:
     lo, hi = FETCH_DAYS_RANGE
     tz = "try_variant_get(_c, '$.timezone')"
     al = "try_variant_get(_c, '$.auto_login')"
-    al_text = f"lower(trim(try_variant_get(_c, '$.auto_login', 'string')))"
+    al_text = f"lower({strip_ws_sql('try_variant_get(_c, \'$.auto_login\', \'string\')')})"
     true_list = ", ".join(f"'{w}'" for w in TRUE_WORDS)
     false_list = ", ".join(f"'{w}'" for w in FALSE_WORDS)
     resolved = cfg.select(
@@ -101,8 +101,8 @@ def metric_allowlist(connector_option: DataFrame) -> DataFrame:
     m = "try_variant_get(try_parse_json(config_json), '$.metrics')"
     raw = F.expr(f"CASE WHEN {is_string_sql(m)} THEN try_variant_get(try_parse_json(config_json), '$.metrics', 'string') END")
     x = connector_option.select("system_code", "connector_code", raw.alias("_raw"))
-    use_all = F.col("_raw").isNull() | (F.lower(F.trim("_raw")) == "all")
-    items = F.filter(F.transform(F.split("_raw", ","), lambda s: F.trim(s)), lambda s: s != "")
+    use_all = F.col("_raw").isNull() | (F.lower(F.expr(strip_ws_sql("_raw"))) == "all")
+    items = F.filter(F.expr(f"transform(split(_raw, ','), s -> {strip_ws_sql('s')})"), lambda s: s != "")
     x = x.withColumn("_items", F.when(use_all, F.array().cast("array<string>")).otherwise(F.array_distinct(items)))
     kept = F.filter("_items", lambda s: F.array_contains(full, s))
     dropped = F.array_sort(F.array_distinct(F.filter("_items", lambda s: ~F.array_contains(full, s))))

@@ -1,17 +1,29 @@
-"""Collected DuckDB statements of what some queries return (see each query's module)."""
+"""Collected DuckDB statements of what some queries return (each lives beside its query's code)."""
 
-from vitalflow.plans.governance import (BACKFILL_DATES_SQL, CONNECTOR_HEALTH_SQL, LATEST_JOB_SQL,
+from vitalflow.plans.access import (BOOTSTRAP_ROLES_SQL, EFFECTIVE_PERMISSIONS_SQL, EMAIL_NORMALISE_SQL,
+                                    SESSION_STATE_SQL, USERS_WITH_ROLES_SQL)
+from vitalflow.plans.governance import (BACKFILL_DATES_SQL, CONNECTOR_HEALTH_SQL, JOB_HISTORY_SQL, LATEST_JOB_SQL,
                                         NEXT_QUEUED_JOB_SQL)
-from vitalflow.plans.access import BOOTSTRAP_ROLES_SQL, EMAIL_NORMALISE_SQL, SESSION_STATE_SQL
-from vitalflow.plans.reports import LATE_ARRIVAL_REPORT_SQL
+from vitalflow.plans.ingest import ACCOUNT_REF_HASH_SQL, IDEMPOTENCY_KEY_SQL, OCCURRED_AT_ALIGN_SQL
+from vitalflow.plans.reports import (DOMINANT_ACCOUNT_SQL, INGEST_PROFILE_SQL, INGEST_RECENT_SQL,
+                                     LATE_ARRIVAL_REPORT_SQL)
 
 ORACLE_SQL = {
     "connector_health": CONNECTOR_HEALTH_SQL,
     "latest_job": LATEST_JOB_SQL,
     "next_queued_job": NEXT_QUEUED_JOB_SQL,
     "backfill_dates": BACKFILL_DATES_SQL,
+    "job_history": JOB_HISTORY_SQL,
     "bootstrap_roles": BOOTSTRAP_ROLES_SQL,
     "email_normalise": EMAIL_NORMALISE_SQL,
     "session_state": SESSION_STATE_SQL,
+    "users_with_roles": USERS_WITH_ROLES_SQL,
+    "effective_permissions": EFFECTIVE_PERMISSIONS_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "ingest_recent": INGEST_RECENT_SQL,
+    "dominant_account": DOMINANT_ACCOUNT_SQL,
+    "ingest_profile": INGEST_PROFILE_SQL,
+    "occurred_at_align": OCCURRED_AT_ALIGN_SQL,
+    "idempotency_key": IDEMPOTENCY_KEY_SQL,
+    "account_ref_hash": ACCOUNT_REF_HASH_SQL,
 }

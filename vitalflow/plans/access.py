@@ -110,3 +110,20 @@ def profile_upsert(spark: SparkSession, user_account: DataFrame, submissions: Da
                 .withColumn("profile_completed", F.col("_pc")).drop("_pc"))
     write_table(accounts, table_path(spark, "app", "user_account"))
     return view
+
+USERS_WITH_ROLES_SQL = """
+WITH r AS (SELECT user_id, list_sort(list_distinct(list(role_code))) AS roles FROM user_role GROUP BY user_id)
+SELECT row_number() OVER (ORDER BY a.created_at, a.user_id) AS position, a.user_id, a.email, a.status, a.created_at,
+       coalesce(r.roles, []::VARCHAR[]) AS roles
+FROM user_account a LEFT JOIN r USING (user_id)
+"""
+
+EFFECTIVE_PERMISSIONS_SQL = """
+WITH r AS (SELECT user_id, list_sort(list_distinct(list(role_code))) AS roles FROM user_role GROUP BY user_id),
+     p AS (SELECT ur.user_id, list_sort(list_distinct(list(rp.permission_code))) AS permissions
+           FROM user_role ur JOIN role_permission rp USING (role_code) GROUP BY ur.user_id)
+SELECT a.user_id, a.status, coalesce(r.roles, []::VARCHAR[]) AS roles,
+       coalesce(p.permissions, []::VARCHAR[]) AS permissions,
+       CASE WHEN len(coalesce(r.roles, []::VARCHAR[])) = 0 THEN ['viewer'] ELSE r.roles END AS login_roles
+FROM user_account a LEFT JOIN r USING (user_id) LEFT JOIN p USING (user_id)
+"""

@@ -17,7 +17,7 @@ from vitalflow.operators import domain as dom
 from vitalflow.operators import mart
 from vitalflow.operators import quality as dq
 from vitalflow.plans.storage import write_table
-from vitalflow.session import table_path
+from vitalflow.session import remove_own_folder, table_path
 from vitalflow.sources.tables import read_table
 
 LAYER_ORDER = ["canonical_event", "canonical_metric_daily", "canonical_activity", "metric_daily_fact",
@@ -99,6 +99,8 @@ def run_layered_build(spark: SparkSession, raw: DataFrame, out_root: str,
         written = write_table(_layer_plan(name, raw, tables, out_root), os.path.join(out_root, name),
                               PARTITION_COLUMN[name])
         tables[name] = written
+        if name == "canonical_metric_daily":
+            remove_own_folder(spark, os.path.join(out_root, "_stage_metric_rows"))
         ok = all(all(r["passed"] for r in c.collect()) for c in layer_checks(name, written, tables))
         report.append((name, written.count(), "passed" if ok else "failed"))
         failed = not ok

@@ -153,3 +153,11 @@ WHERE s <= e
 def cycle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest sends recorded during each health sync run, and the run status they imply."""
     return gov.cycle_stats(_t(spark, data_dir, "sync_job"), _t(spark, data_dir, "request_audit"))
+
+JOB_HISTORY_SQL = """
+SELECT system_code, rank::INTEGER AS rank, job_id, connector_code, job_type, status, triggered_at, started_at,
+       finished_at, error_message, floor(epoch(finished_at - started_at))::BIGINT AS duration_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY system_code ORDER BY triggered_at DESC NULLS LAST,
+                                   job_id DESC NULLS LAST) AS rank FROM sync_job)
+WHERE rank <= 20
+"""

@@ -19,7 +19,7 @@ from vitalflow.operators import domain as dom
 from vitalflow.operators import mart
 from vitalflow.operators.common import spread
 from vitalflow.plans.storage import write_table
-from vitalflow.session import new_run_dir, table_path
+from vitalflow.session import new_run_dir, remove_own_folder, table_path
 from vitalflow.sources.tables import read_table
 
 
@@ -30,6 +30,7 @@ class LayerBuilder:
     raw: DataFrame
     refreshed_at: object = None
     _cache: dict = field(default_factory=dict)
+    _staged: list = field(default_factory=list)
 
     def _memo(self, key, fn):
         if key not in self._cache:
@@ -53,8 +54,18 @@ class LayerBuilder:
         return self._memo("depth", compute)
 
     def metric_rows(self) -> DataFrame:
-        return self._memo("metric_rows", lambda: can.metric_rows(
-            self.events(), self.depth(), new_run_dir(self.spark, "metric_rows_stage")))
+        def build():
+            stage = new_run_dir(self.spark, "metric_rows_stage")
+            self._staged.append(stage)
+            return can.metric_rows(self.events(), self.depth(), stage)
+        return self._memo("metric_rows", build)
+
+    def cleanup(self) -> None:
+        """Remove the staging folders this builder wrote; call once results are written elsewhere."""
+        for path in self._staged:
+            remove_own_folder(self.spark, path)
+        self._staged.clear()
+        self._cache.pop("metric_rows", None)
 
     def canonical_metric_daily(self) -> DataFrame:
         return self.metric_rows().select(*can.CANONICAL_METRIC_COLUMNS)
@@ -112,8 +123,10 @@ def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_metric_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long canonical metric table; written partitioned by metric_date."""
     b = _builder(spark, data_dir)
-    written = write_table(b.metric_rows(), _out(spark, "canonical_metric_daily"), "metric_date")
-    return written.select(*can.CANONICAL_METRIC_COLUMNS)
+    out = write_table(b.metric_rows(), _out(spark, "canonical_metric_daily"), "metric_date")
+    out = out.select(*can.CANONICAL_METRIC_COLUMNS)
+    b.cleanup()
+    return out
 
 
 CANONICAL_ACTIVITY_OUT = ["activity_event_id", "account_ref", "activity_id", "health_event_id", "metric_date",
@@ -143,20 +156,26 @@ def activity_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metric fact; written partitioned by metric_date."""
     b = _builder(spark, data_dir)
-    return write_table(b.metric_fact().select(*dom.METRIC_FACT_COLUMNS),
+    out = write_table(b.metric_fact().select(*dom.METRIC_FACT_COLUMNS),
                        _out(spark, "metric_daily_fact"), "metric_date")
+    b.cleanup()
+    return out
 
 
 def mart_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metric summary mart; written partitioned by stat_date."""
     b = _builder(spark, data_dir)
-    return write_table(b.summary(), _out(spark, "mart_metric_summary"), "stat_date")
+    out = write_table(b.summary(), _out(spark, "mart_metric_summary"), "stat_date")
+    b.cleanup()
+    return out
 
 
 def mart_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide daily overview mart; written partitioned by stat_date."""
     b = _builder(spark, data_dir)
-    return write_table(b.overview(), _out(spark, "mart_daily_overview"), "stat_date")
+    out = write_table(b.overview(), _out(spark, "mart_daily_overview"), "stat_date")
+    b.cleanup()
+    return out
 
 
 def mart_activity_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,3 +211,27 @@ SELECT occurred_at, count(*) AS event_count,
 FROM raw_event WHERE source_id = 'wearable_health'
 GROUP BY occurred_at
 """
+
+INGEST_RECENT_SQL = """
+SELECT source_id, count(*) AS event_count,
+       count(*) FILTER (WHERE ingested_at - occurred_at > INTERVAL 3 DAY) AS late_count
+FROM raw_event
+WHERE ingested_at > TIMESTAMPTZ '2026-03-01 00:00:00+08' - INTERVAL 24 HOUR
+  AND ingested_at <= TIMESTAMPTZ '2026-03-01 00:00:00+08'
+GROUP BY source_id
+"""
+
+DOMINANT_ACCOUNT_SQL = """
+WITH c AS (SELECT json_extract_string(payload_json, '$.account_ref') AS account_ref, count(*) AS event_count
+           FROM raw_event WHERE source_id = 'wearable_health' GROUP BY 1)
+SELECT account_ref, event_count, event_count / (SELECT sum(event_count) FROM c)::DOUBLE AS share
+FROM c WHERE account_ref IS NOT NULL
+ORDER BY event_count DESC, account_ref LIMIT 1
+"""
+
+INGEST_PROFILE_SQL = """
+SELECT source_id, json_extract_string(payload_json, '$.metric_type') AS metric_type, count(*) AS event_count,
+       count(DISTINCT json_extract_string(payload_json, '$.account_ref')) AS account_count,
+       min(occurred_at) AS min_occurred_at, max(occurred_at) AS max_occurred_at, max(ingested_at) AS max_ingested_at
+FROM raw_event GROUP BY 1, 2
+"""

@@ -63,3 +63,12 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 def table_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(workspace_root(spark), *parts)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging data), on any Hadoop filesystem."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -16,6 +16,7 @@ from vitalflow.operators import canonical as can
 from vitalflow.operators import domain as dom
 from vitalflow.operators import mart
 from vitalflow.operators import quality as dq
+from vitalflow.operators.common import spread
 from vitalflow.plans.storage import write_table
 from vitalflow.session import remove_own_folder, table_path
 from vitalflow.sources.tables import read_table
@@ -48,7 +49,7 @@ QUALITY_FLAGS = ["ok", "no_data", "parse_failed", "not_supported"]
 
 def _layer_plan(name: str, raw: DataFrame, t: dict, out_root: str) -> DataFrame:
     if name == "canonical_event":
-        return can.canonical_events(raw).select(*can.CANONICAL_EVENT_COLUMNS, "payload_hash")
+        return can.canonical_events(spread(raw)).select(*can.CANONICAL_EVENT_COLUMNS, "payload_hash")
     if name == "canonical_metric_daily":
         events = can.events_from_table(t["canonical_event"])
         depth = max(can.max_payload_depth(t["canonical_event"], "data_json"), 1)

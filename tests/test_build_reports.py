@@ -34,3 +34,41 @@ def test_paging_is_a_window_of_the_total_order(spark, small_dir):
         raise AssertionError("bad date accepted")
     except ValueError:
         pass
+
+
+def test_refetch_drift_against_brute_force(spark, small_dir):
+    import json
+    from decimal import Decimal
+    from vitalflow.sources.tables import read_table
+    got = {(r["account_ref"], r["metric_date"], r["metric_name"]): (r["snapshot_count"], r["changed"])
+           for r in reports.refetch_drift(spark, small_dir).collect() if r["metric_name"] == "steps_count"}
+    snaps = {}
+    for r in read_table(spark, small_dir, "raw_event").where("source_id = 'wearable_health'").collect():
+        p = json.loads(r["payload_json"])
+        d = p.get("data")
+        if not isinstance(d, dict) or not isinstance(p.get("metric_date"), str):
+            continue
+        v = d.get("totalSteps")
+        if v is None and isinstance(d.get("summary"), dict):
+            v = d["summary"].get("steps")
+        if isinstance(v, bool) or not isinstance(v, (int, float)):
+            continue
+        import datetime as dt
+        try:
+            day = dt.date.fromisoformat(p["metric_date"])
+        except ValueError:
+            continue
+        snaps.setdefault((p.get("account_ref"), day), []).append((p.get("fetched_at"), r["raw_id"], Decimal(str(v))))
+    want = {}
+    for (acct, day), vals in snaps.items():
+        if len(vals) > 1:
+            vals.sort(key=lambda x: x[1])
+            want[(acct, day, "steps_count")] = len(vals)
+    assert {k: v[0] for k, v in got.items() if k in want} == want
+
+
+def test_metric_coverage_counts(spark, small_dir):
+    cov = reports.metric_coverage_daily(spark, small_dir)
+    ov = build.built_layers(spark, small_dir)["mart_daily_overview"]
+    assert cov.agg(F.sum("account_count")).first()[0] == ov.count()
+    assert cov.agg(F.sum("steps_count_accounts")).first()[0] == ov.where("steps_count IS NOT NULL").count()

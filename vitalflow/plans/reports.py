@@ -235,3 +235,42 @@ SELECT source_id, json_extract_string(payload_json, '$.metric_type') AS metric_t
        min(occurred_at) AS min_occurred_at, max(occurred_at) AS max_occurred_at, max(ingested_at) AS max_ingested_at
 FROM raw_event GROUP BY 1, 2
 """
+
+
+def refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics of days fetched more than once: first and last fetched value, and whether it moved.
+
+    The connector re-fetches recent days because late data revises them; this shows
+    how often and by how much.  min_by / max_by keep it a partial aggregation.
+    """
+    from vitalflow.operators import canonical as can
+    from vitalflow.operators.common import spread
+    events = can.canonical_events(spread(_t(spark, data_dir, "raw_event")))
+    rows = (can.with_special_metrics(events.select("health_event_id", "account_ref", "metric_date", "fetched_at", "data"))
+            .select("health_event_id", "account_ref", "metric_date", "fetched_at", F.expr("inline_outer(specials)"))
+            .where(F.col("metric_name").isNotNull()))
+    order = F.struct("fetched_at", "health_event_id")
+    per = rows.groupBy("account_ref", "metric_date", "metric_name").agg(
+        F.count(F.lit(1)).alias("snapshot_count"),
+        F.min_by("metric_value_num", order).alias("first_value"),
+        F.max_by("metric_value_num", order).alias("last_value"),
+        F.count_distinct("metric_value_num").alias("distinct_values"))
+    return (per.where(F.col("snapshot_count") > 1)
+            .withColumn("changed", ~F.col("first_value").eqNullSafe(F.col("last_value")))
+            .withColumn("delta", (F.col("last_value") - F.col("first_value")).cast("decimal(18,4)")))
+
+
+COVERAGE_METRICS = ["sleep_duration_min", "resting_hr_bpm", "stress_level_avg", "body_battery_avg", "steps_count",
+                    "active_kcal"]
+
+
+def metric_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: accounts in the daily overview, how many have each headline metric, and how many have all six."""
+    ov = built_layers(spark, data_dir)["mart_daily_overview"]
+    all_six = F.lit(True)
+    for c in COVERAGE_METRICS:
+        all_six = all_six & F.col(c).isNotNull()
+    return ov.groupBy("stat_date").agg(
+        F.count(F.lit(1)).alias("account_count"),
+        *[F.count(c).alias(f"{c}_accounts") for c in COVERAGE_METRICS],
+        F.count_if(all_six).alias("full_coverage_accounts"))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.functions.jsonpaths import strip_ws_sql
 from vitalflow.operators.common import small_side
 
+# Functions here run inside Python workers; ship them by value so executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROLE_CODES = ["super_admin", "admin", "analyst", "viewer"]
 DEFAULT_LOGIN_ROLE = "viewer"
 

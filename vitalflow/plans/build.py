@@ -112,19 +112,29 @@ def run_layered_build(spark: SparkSession, raw: DataFrame, out_root: str,
 _BUILT: dict[tuple, dict] = {}
 
 
-def built_layers(spark: SparkSession, data_dir: str) -> dict:
-    """Written layer tables for a data folder, built once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
-    if key not in _BUILT:
-        tag = str(abs(hash(key[1])))
-        raw = read_table(spark, data_dir, "raw_event")
-        _report, tables = run_layered_build(spark, raw, table_path(spark, "built", tag))
-        _BUILT[key] = tables
-    return _BUILT[key]
+def _build_key(spark: SparkSession, data_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir
 
 
 def layered_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole checked build from the raw table; one report row per layer."""
+    """Whole checked build from the raw table; one report row per layer.
+
+    When every layer passes, the written tables serve the reports and serving
+    queries of this application (see built_layers).
+    """
+    key = _build_key(spark, data_dir)
     raw = read_table(spark, data_dir, "raw_event")
-    report, _tables = run_layered_build(spark, raw, table_path(spark, "layers_checked"))
+    report, tables = run_layered_build(spark, raw, table_path(spark, "built", str(abs(hash(key[1])))))
+    if len(tables) == len(LAYER_ORDER) and all(r["status"] == "passed" for r in report.collect()):
+        _BUILT[key] = tables
     return report
+
+
+def built_layers(spark: SparkSession, data_dir: str) -> dict:
+    """Written layer tables for a data folder, built (and checked) once per application."""
+    key = _build_key(spark, data_dir)
+    if key not in _BUILT:
+        layered_build_run(spark, data_dir)
+    if key not in _BUILT:
+        raise RuntimeError("the layered build failed its checks; see layered_build_run")
+    return _BUILT[key]

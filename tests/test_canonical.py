@@ -99,3 +99,14 @@ def test_layers_run_on_odd_tables(spark, data_root):
     assert b.overview().count() > 0 and b.topic().count() > 0
     ids = b.canonical_metric_daily().select("health_event_id").distinct().count()
     assert ids == events
+
+
+def test_staged_rows_expand_beyond_default_unroll(spark):
+    deep = {"k": 1}
+    for i in range(12):
+        deep = {f"l{i}": [deep, i]}
+    b = LayerBuilder(raw_rows(spark, [envelope(deep)]))
+    paths = {r["value_source_path"] for r in b.canonical_metric_daily().collect()}
+    expected_deepest = "$" + "".join(f".l{i}[0]" for i in reversed(range(12))) + ".k"
+    assert expected_deepest in paths
+    assert len([p for p in paths if p.startswith("$.l11")]) == 13

@@ -201,7 +201,23 @@ UNIT_RULES_SQL = ("CASE WHEN contains(_lp, 'heartrate') OR contains(_lp, 'heart_
                   "WHEN contains(_lp, 'percent') OR contains(_lp, 'spo2') THEN '%' END")
 
 
-def metric_rows(events: DataFrame, depth: int, stage_dir: str | None = None) -> DataFrame:
+DEFAULT_UNROLL = 8
+
+
+def _leaf_rows(leaves: DataFrame) -> DataFrame:
+    """Typed payload leaves -> canonical metric rows (name, number or short text, unit)."""
+    return (leaves.where(F.col("value_type") != "null")
+            .withColumn("metric_name", F.expr("lower(trim(BOTH '_' FROM regexp_replace(path, '[^A-Za-z0-9]+', '_')))"))
+            .withColumn("_lp", F.lower("path"))
+            .withColumn("metric_value_num", F.expr(f"coalesce(value_num, {plain_decimal_text('value_text')})"))
+            .withColumn("metric_value_text", F.expr("CASE WHEN metric_value_num IS NULL THEN nullif(value_text, '') END"))
+            .where("metric_value_num IS NOT NULL OR char_length(metric_value_text) <= 128")
+            .select("health_event_id", *METRIC_EVENT_CARRY, F.lit("leaf").alias("kind"), "metric_name",
+                    "metric_value_num", "metric_value_text", F.expr(UNIT_RULES_SQL).alias("metric_unit"),
+                    F.col("path").alias("value_source_path"), F.lit("ok").alias("quality_flag")))
+
+
+def metric_rows(events: DataFrame, depth: int | None, stage_dir: str | None = None) -> DataFrame:
     """Long canonical metric table: headline metrics, typed payload leaves, fallback rows.
 
     One pass over the parsed payloads: each event starts a node list holding its
@@ -209,10 +225,17 @@ def metric_rows(events: DataFrame, depth: int, stage_dir: str | None = None) ->
     or parse_failed), and, when its payload is flattened, the payload root; the
     explode chain then expands only the root.  No filter touches a payload-derived
     column before the chain, so Catalyst never re-inlines the JSON parse into a
-    pushed-down predicate.  With `stage_dir` the pass is written once and the
-    fallback (markers of events that produced nothing) is resolved from the
-    written rows by one anti-join on ids, so payloads are parsed exactly once.
+    pushed-down predicate.
+
+    With `stage_dir` the pass is written once; `depth` may then be None: the chain
+    unrolls DEFAULT_UNROLL levels and any container still unexpanded is staged as
+    JSON text and expanded in a follow-up pass over just those rows, so payloads
+    are scanned once and no depth limit applies.  Events that produced nothing get
+    their marker as the fallback row through one anti-join on ids.
     """
+    if depth is None and stage_dir is None:
+        raise ValueError("metric_rows needs a depth when it does not stage its output")
+    levels = depth if depth is not None else DEFAULT_UNROLL
     base = with_special_metrics(events.select("health_event_id", *METRIC_EVENT_CARRY, "data"))
     eligible = "metric_type IS NOT NULL AND metric_type <> 'activities'"
     root = ("named_struct('kind', 'leaf', 'path', '$', 'v', data, 'metric_name', CAST(NULL AS string), "
@@ -229,7 +252,7 @@ def metric_rows(events: DataFrame, depth: int, stage_dir: str | None = None) ->
              .where(F.col("kind").isNotNull())
              .withColumnRenamed("metric_name", "s_name").withColumnRenamed("metric_value_num", "s_num")
              .withColumnRenamed("metric_unit", "s_unit"))
-    cur = _explode_levels(start, depth, keep)
+    cur = _explode_levels(start, levels, keep)
     named = (cur.where(F.col("kind") != "leaf")
              .select("health_event_id", *METRIC_EVENT_CARRY, "kind", F.col("s_name").alias("metric_name"),
                      F.col("s_num").alias("metric_value_num"),
@@ -237,24 +260,33 @@ def metric_rows(events: DataFrame, depth: int, stage_dir: str | None = None) ->
                      F.when(F.col("kind") == "special", F.col("s_unit")).alias("metric_unit"),
                      F.col("path").alias("value_source_path"),
                      F.when(F.col("kind") == "special", F.lit("ok")).otherwise(F.col("s_unit")).alias("quality_flag")))
-    leaves = _typed_leaves(cur.where(F.col("kind") == "leaf"), ["health_event_id", *METRIC_EVENT_CARRY])
-    leaf_rows = (leaves.where(F.col("value_type") != "null")
-                 .withColumn("metric_name", F.expr(
-                     "lower(trim(BOTH '_' FROM regexp_replace(path, '[^A-Za-z0-9]+', '_')))"))
-                 .withColumn("_lp", F.lower("path"))
-                 .withColumn("metric_value_num", F.expr(
-                     f"coalesce(value_num, {plain_decimal_text('value_text')})"))
-                 .withColumn("metric_value_text", F.expr(
-                     "CASE WHEN metric_value_num IS NULL THEN nullif(value_text, '') END"))
-                 .where("metric_value_num IS NOT NULL OR char_length(metric_value_text) <= 128")
-                 .select("health_event_id", *METRIC_EVENT_CARRY, F.lit("leaf").alias("kind"), "metric_name",
-                         "metric_value_num", "metric_value_text", F.expr(UNIT_RULES_SQL).alias("metric_unit"),
-                         F.col("path").alias("value_source_path"), F.lit("ok").alias("quality_flag")))
-    staged = named.unionByName(leaf_rows)
+    leaf_nodes = cur.where(F.col("kind") == "leaf")
+    staged = named.unionByName(_leaf_rows(_typed_leaves(leaf_nodes, ["health_event_id", *METRIC_EVENT_CARRY])))
+    if depth is None:
+        # Containers the unrolled chain did not reach; kept as JSON text for the follow-up pass.
+        deep = (leaf_nodes.withColumn("_t", F.expr("schema_of_variant(v)"))
+                .where(F.col("_t").startswith("OBJECT") | F.col("_t").startswith("ARRAY"))
+                .withColumn("_j", F.expr("to_json(v)")).where(~F.col("_j").isin("{}", "[]"))
+                .select("health_event_id", *METRIC_EVENT_CARRY, F.lit("deep").alias("kind"),
+                        F.lit(None).cast("string").alias("metric_name"),
+                        F.lit(None).cast(DECIMAL).alias("metric_value_num"),
+                        F.col("_j").alias("metric_value_text"), F.lit(None).cast("string").alias("metric_unit"),
+                        F.col("path").alias("value_source_path"), F.lit(None).cast("string").alias("quality_flag")))
+        staged = staged.unionByName(deep)
     if stage_dir is not None:
         from vitalflow.plans.storage import write_table
         staged = write_table(staged, stage_dir)
-    produced = staged.where(F.col("kind") != "marker")
+    produced = staged.where(F.col("kind").isin("special", "leaf"))
+    if depth is None:
+        deep_rows = staged.where(F.col("kind") == "deep")
+        if not deep_rows.isEmpty():
+            sub = (deep_rows.select("health_event_id", *METRIC_EVENT_CARRY,
+                                    F.col("value_source_path").alias("path"),
+                                    F.expr("parse_json(metric_value_text)").alias("v")))
+            sub_depth = max_payload_depth(deep_rows, "metric_value_text")
+            more = _typed_leaves(_explode_levels(sub, sub_depth, ["health_event_id", *METRIC_EVENT_CARRY]),
+                                 ["health_event_id", *METRIC_EVENT_CARRY])
+            produced = produced.unionByName(_leaf_rows(more))
     fallback = (staged.where(F.col("kind") == "marker")
                 .join(produced.select("health_event_id"), "health_event_id", "left_anti"))
     rows = produced.unionByName(fallback)

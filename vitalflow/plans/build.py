@@ -52,8 +52,7 @@ def _layer_plan(name: str, raw: DataFrame, t: dict, out_root: str) -> DataFrame:
         return can.canonical_events(spread(raw)).select(*can.CANONICAL_EVENT_COLUMNS, "payload_hash")
     if name == "canonical_metric_daily":
         events = can.events_from_table(t["canonical_event"])
-        depth = max(can.max_payload_depth(t["canonical_event"], "data_json"), 1)
-        return can.metric_rows(events, depth, os.path.join(out_root, "_stage_metric_rows"))
+        return can.metric_rows(events, None, os.path.join(out_root, "_stage_metric_rows"))
     if name == "canonical_activity":
         return can.latest_activities(can.activity_versions(can.events_from_table(t["canonical_event"])))
     if name == "metric_daily_fact":

@@ -57,7 +57,7 @@ class LayerBuilder:
         def build():
             stage = new_run_dir(self.spark, "metric_rows_stage")
             self._staged.append(stage)
-            return can.metric_rows(self.events(), self.depth(), stage)
+            return can.metric_rows(self.events(), None, stage)
         return self._memo("metric_rows", build)
 
     def cleanup(self) -> None:

@@ -47,6 +47,11 @@ REQUIRED = {"canonical_event": ["health_event_id", "raw_id", "occurred_at", "ing
 QUALITY_FLAGS = ["ok", "no_data", "parse_failed", "not_supported"]
 
 
+def _date_clustered(df: DataFrame, date_col: str) -> DataFrame:
+    """Range-cluster on (date, account): satisfies the aggregate's grouping and writes few files per date."""
+    return df.repartitionByRange(date_col, "account_ref")
+
+
 def _layer_plan(name: str, raw: DataFrame, t: dict, out_root: str) -> DataFrame:
     if name == "canonical_event":
         return can.canonical_events(spread(raw)).select(*can.CANONICAL_EVENT_COLUMNS, "payload_hash")
@@ -56,13 +61,13 @@ def _layer_plan(name: str, raw: DataFrame, t: dict, out_root: str) -> DataFrame:
     if name == "canonical_activity":
         return can.latest_activities(can.activity_versions(can.events_from_table(t["canonical_event"])))
     if name == "metric_daily_fact":
-        return dom.metric_daily_fact(t["canonical_metric_daily"])
+        return dom.metric_daily_fact(_date_clustered(t["canonical_metric_daily"], "metric_date"))
     if name == "activity_fact":
         return dom.activity_fact(t["canonical_activity"])
     if name == "mart_metric_summary":
-        return mart.metric_summary(t["metric_daily_fact"])
+        return mart.metric_summary(_date_clustered(t["metric_daily_fact"], "metric_date"))
     if name == "mart_daily_overview":
-        return mart.daily_overview(t["mart_metric_summary"])
+        return mart.daily_overview(_date_clustered(t["mart_metric_summary"], "stat_date"))
     if name == "mart_activity_topic":
         return mart.activity_topic(t["activity_fact"])
     raise KeyError(name)
@@ -101,8 +106,14 @@ def run_layered_build(spark: SparkSession, raw: DataFrame, out_root: str,
         tables[name] = written
         if name == "canonical_metric_daily":
             remove_own_folder(spark, os.path.join(out_root, "_stage_metric_rows"))
-        ok = all(all(r["passed"] for r in c.collect()) for c in layer_checks(name, written, tables))
-        report.append((name, written.count(), "passed" if ok else "failed"))
+        # All checks of the layer and its row count run as one job.
+        outcome = dq.union_all(
+            [written.agg(F.count(F.lit(1)).alias("n")).select(F.col("n").alias("rows"), F.lit(True).alias("passed"))]
+            + [c.select(F.lit(None).cast("bigint").alias("rows"), "passed") for c in layer_checks(name, written, tables)]
+        ).collect()
+        ok = all(r["passed"] for r in outcome)
+        rows = next(r["rows"] for r in outcome if r["rows"] is not None)
+        report.append((name, rows, "passed" if ok else "failed"))
         failed = not ok
     frame = spark.createDataFrame(report, "table_name string, row_count bigint, status string")
     return frame, tables

@@ -78,10 +78,12 @@ class LayerBuilder:
         return self._memo("activity_facts", lambda: dom.activity_fact(self.activities()))
 
     def metric_fact(self) -> DataFrame:
-        # One shuffle by (account_ref, metric_date) serves the fact, the summary and the
-        # overview aggregates: each groups by a superset of those keys.
+        # One range shuffle on (metric_date, account_ref) serves the fact, the summary and
+        # the overview aggregates (each groups by a superset of those keys), and gives every
+        # task a contiguous date range, so date-partitioned writes make few files per date.
+        # A heavy account is split across tasks by date; a heavy date by account.
         def build():
-            rows = self.metric_rows().repartition("account_ref", "metric_date")
+            rows = self.metric_rows().repartitionByRange("metric_date", "account_ref")
             return dom.metric_daily_fact(rows)
         return self._memo("fact", build)
 

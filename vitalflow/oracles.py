@@ -5,6 +5,8 @@ from vitalflow.plans.access import (BOOTSTRAP_ROLES_SQL, EFFECTIVE_PERMISSIONS_S
 from vitalflow.plans.governance import (BACKFILL_DATES_SQL, CONNECTOR_HEALTH_SQL, JOB_HISTORY_SQL, LATEST_JOB_SQL,
                                         NEXT_QUEUED_JOB_SQL)
 from vitalflow.plans.ingest import ACCOUNT_REF_HASH_SQL, IDEMPOTENCY_KEY_SQL, OCCURRED_AT_ALIGN_SQL
+from vitalflow.plans.pipeline import (CANONICAL_METRIC_DAILY_SQL, JSON_FLATTEN_SQL, MART_METRIC_SUMMARY_SQL,
+                                      METRIC_DAILY_FACT_SQL, SPECIAL_METRICS_SQL)
 from vitalflow.plans.reports import (DOMINANT_ACCOUNT_SQL, INGEST_PROFILE_SQL, INGEST_RECENT_SQL,
                                      LATE_ARRIVAL_REPORT_SQL)
 
@@ -26,4 +28,9 @@ ORACLE_SQL = {
     "occurred_at_align": OCCURRED_AT_ALIGN_SQL,
     "idempotency_key": IDEMPOTENCY_KEY_SQL,
     "account_ref_hash": ACCOUNT_REF_HASH_SQL,
+    "special_metrics": SPECIAL_METRICS_SQL,
+    "json_flatten": JSON_FLATTEN_SQL,
+    "canonical_metric_daily": CANONICAL_METRIC_DAILY_SQL,
+    "metric_daily_fact": METRIC_DAILY_FACT_SQL,
+    "mart_metric_summary": MART_METRIC_SUMMARY_SQL,
 }

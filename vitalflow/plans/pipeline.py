@@ -189,3 +189,141 @@ def mart_activity_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_topic_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based route and gear distinct counts per topic row."""
     return mart.activity_topic_approx(_builder(spark, data_dir).activity_facts())
+
+
+def _special_metrics_sql() -> str:
+    """DuckDB statement of special_metrics, built from the same metric/path table."""
+    def value(path: str) -> str:
+        t = f"json_type(d, '{path}')"
+        s = f"json_extract_string(d, '{path}')"
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST({s} AS DECIMAL(18,4)) "
+                f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '-?[0-9]+(\\.[0-9]+)?') "
+                f"THEN TRY_CAST({s} AS DECIMAL(18,4)) END")
+
+    selects = []
+    for name, unit, label, paths, divisor in can.SPECIAL_METRICS:
+        v = "coalesce(" + ", ".join(value(p) for p in paths) + ")"
+        if divisor != 1:
+            u = f"CAST(({v}) * 10000 AS BIGINT)"
+            q = (f"CASE WHEN {u} < 0 THEN -((-2 * {u} + {divisor}) // {2 * divisor}) "
+                 f"ELSE (2 * {u} + {divisor}) // {2 * divisor} END")
+            v = f"CAST(CAST({q} AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(18,4))"
+        selects.append(f"SELECT health_event_id, '{name}' AS metric_name, {v} AS metric_value_num, "
+                       f"'{unit}' AS metric_unit, '{label}' AS value_source_path FROM e")
+    union = " UNION ALL ".join(selects)
+    return ("WITH e AS (SELECT raw_id AS health_event_id, coalesce(json_extract(payload_json, '$.data'), '{}') AS d "
+            "FROM raw_event WHERE source_id = 'wearable_health') "
+            f"SELECT * FROM ({union}) WHERE metric_value_num IS NOT NULL")
+
+
+SPECIAL_METRICS_SQL = _special_metrics_sql()
+
+
+JSON_FLATTEN_SQL = """
+WITH RECURSIVE t(health_event_id, path, j) AS (
+  SELECT raw_id, '$', coalesce(json_extract(payload_json, '$.data'), '{}'::JSON)
+  FROM raw_event
+  WHERE source_id = 'wearable_health'
+    AND json_extract_string(payload_json, '$.metric_type') IS NOT NULL
+    AND json_extract_string(payload_json, '$.metric_type') <> 'activities'
+  UNION ALL
+  SELECT t.health_event_id,
+         CASE WHEN json_type(t.j) = 'ARRAY' THEN t.path || '[' || e.key || ']' ELSE t.path || '.' || e.key END,
+         e.value
+  FROM t, json_each(t.j) AS e
+  WHERE json_type(t.j) IN ('OBJECT', 'ARRAY')
+)
+SELECT health_event_id, path,
+       CASE WHEN json_type(j) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number'
+            WHEN json_type(j) = 'VARCHAR' THEN 'string' WHEN json_type(j) = 'BOOLEAN' THEN 'boolean'
+            WHEN json_type(j) = 'NULL' THEN 'null' END AS value_type,
+       CASE WHEN json_type(j) IN ('VARCHAR', 'BOOLEAN') THEN json_extract_string(j, '$') END AS value_text,
+       CASE WHEN json_type(j) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+            THEN TRY_CAST(json_extract_string(j, '$') AS DECIMAL(18,4)) END AS value_num
+FROM t
+WHERE path <> '$' AND json_type(j) NOT IN ('OBJECT', 'ARRAY')
+"""
+
+
+def _exact_mean4_duckdb(col: str) -> str:
+    s = f"sum(CAST(CAST({col} AS DECIMAL(38,4)) * 10000 AS HUGEINT))"
+    n = f"count({col})"
+    q = f"(CASE WHEN {s} < 0 THEN -((-2 * {s} + {n}) // (2 * {n})) ELSE (2 * {s} + {n}) // (2 * {n}) END)"
+    return f"CASE WHEN {n} = 0 THEN NULL ELSE CAST(CAST({q} AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(18,4)) END"
+
+
+CANONICAL_METRIC_DAILY_SQL = f"""
+WITH ev AS (
+  SELECT raw_id AS health_event_id, raw_id, json_extract_string(payload_json, '$.account_ref') AS account_ref,
+         CASE WHEN regexp_full_match(json_extract_string(payload_json, '$.metric_date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(json_extract_string(payload_json, '$.metric_date') AS DATE) END AS metric_date,
+         json_extract_string(payload_json, '$.metric_type') AS metric_type, occurred_at, ingested_at,
+         CAST(coalesce(json_extract(payload_json, '$.data'), '{{}}'::JSON) AS VARCHAR) AS data_text
+  FROM raw_event WHERE source_id = 'wearable_health'),
+sm AS ({SPECIAL_METRICS_SQL}),
+lf AS ({JSON_FLATTEN_SQL}),
+leaf AS (
+  SELECT health_event_id, lower(trim(regexp_replace(path, '[^A-Za-z0-9]+', '_', 'g'), '_')) AS metric_name,
+         coalesce(value_num, CASE WHEN regexp_full_match(value_text, '-?[0-9]+(\\.[0-9]+)?')
+                                  THEN TRY_CAST(value_text AS DECIMAL(18,4)) END) AS metric_value_num,
+         value_text, path
+  FROM lf WHERE value_type <> 'null'),
+leaf_rows AS (
+  SELECT health_event_id, metric_name, metric_value_num,
+         CASE WHEN metric_value_num IS NULL THEN nullif(value_text, '') END AS metric_value_text,
+         CASE WHEN regexp_matches(path, '(?i)heart_?rate|bpm') THEN 'bpm'
+              WHEN regexp_matches(path, '(?i)duration|second|time') THEN 'seconds'
+              WHEN regexp_matches(path, '(?i)distance|meter') THEN 'meters'
+              WHEN regexp_matches(path, '(?i)calorie|kcal') THEN 'kcal'
+              WHEN regexp_matches(path, '(?i)percent|spo2') THEN '%' END AS metric_unit,
+         path AS value_source_path
+  FROM leaf),
+produced AS (
+  SELECT health_event_id, metric_name, metric_value_num, NULL::VARCHAR AS metric_value_text, metric_unit,
+         value_source_path, 'ok' AS quality_flag FROM sm
+  UNION ALL
+  SELECT health_event_id, metric_name, metric_value_num, metric_value_text, metric_unit, value_source_path, 'ok'
+  FROM leaf_rows WHERE metric_value_num IS NOT NULL OR length(metric_value_text) <= 128),
+fallback AS (
+  SELECT health_event_id, 'event_payload' AS metric_name, NULL::DECIMAL(18,4) AS metric_value_num,
+         NULL::VARCHAR AS metric_value_text, NULL::VARCHAR AS metric_unit, '$' AS value_source_path,
+         CASE WHEN data_text IN ('{{}}', '[]') THEN 'no_data' ELSE 'parse_failed' END AS quality_flag
+  FROM ev WHERE health_event_id NOT IN (SELECT health_event_id FROM produced))
+SELECT ev.health_event_id, ev.raw_id, ev.account_ref, ev.metric_date, ev.metric_type, r.metric_name,
+       r.metric_value_num, r.metric_value_text, r.metric_unit, r.value_source_path, r.quality_flag,
+       ev.occurred_at, ev.ingested_at
+FROM (SELECT * FROM produced UNION ALL SELECT * FROM fallback) r JOIN ev USING (health_event_id)
+"""
+
+METRIC_DAILY_FACT_SQL = f"""
+WITH rows AS ({CANONICAL_METRIC_DAILY_SQL}),
+g AS (
+  SELECT account_ref, metric_date, metric_name, max(metric_type) AS metric_type,
+         {_exact_mean4_duckdb('metric_value_num')} AS metric_value_num,
+         max(nullif(metric_value_text, '')) AS metric_value_text, max(nullif(metric_unit, '')) AS metric_unit,
+         count(*) AS n, count(*) FILTER (WHERE quality_flag = 'ok') AS ok,
+         count(*) FILTER (WHERE quality_flag = 'no_data') AS nd,
+         count(*) FILTER (WHERE quality_flag = 'not_supported') AS ns,
+         min(occurred_at) AS first_occurred_at, max(occurred_at) AS last_occurred_at,
+         max(ingested_at) AS latest_ingested_at
+  FROM rows GROUP BY account_ref, metric_date, metric_name)
+SELECT md5(concat_ws('::', coalesce(account_ref, ''), coalesce(strftime(metric_date, '%Y-%m-%d'), ''),
+                     coalesce(metric_name, ''))) AS domain_metric_row_id,
+       account_ref, metric_date, metric_name, metric_type, metric_value_num, metric_value_text, metric_unit,
+       CASE WHEN ok > 0 THEN 'ok' WHEN nd = n THEN 'no_data' WHEN ns = n THEN 'not_supported'
+            ELSE 'parse_failed' END AS quality_flag,
+       CAST(n AS INTEGER) AS source_count, first_occurred_at, last_occurred_at, latest_ingested_at,
+       ok > 0 AND metric_value_num IS NOT NULL AS is_valid
+FROM g
+"""
+
+MART_METRIC_SUMMARY_SQL = f"""
+WITH fact AS ({METRIC_DAILY_FACT_SQL})
+SELECT account_ref, metric_date AS stat_date, metric_name, CAST(sum(source_count) AS BIGINT) AS sample_count,
+       {_exact_mean4_duckdb('metric_value_num')} AS value_avg, min(metric_value_num) AS value_min,
+       max(metric_value_num) AS value_max, max(last_occurred_at) AS latest_occurred_at,
+       max(latest_ingested_at) AS latest_ingested_at,
+       CAST(sum(CASE WHEN quality_flag = 'ok' THEN source_count ELSE 0 END) AS BIGINT) AS quality_ok_count,
+       CAST(sum(CASE WHEN quality_flag <> 'ok' THEN source_count ELSE 0 END) AS BIGINT) AS quality_issue_count
+FROM fact GROUP BY account_ref, metric_date, metric_name
+"""

@@ -1,9 +1,9 @@
 """Collected DuckDB statements of what some queries return (each lives beside its query's code)."""
 
 from vitalflow.plans.access import (BOOTSTRAP_ROLES_SQL, EFFECTIVE_PERMISSIONS_SQL, EMAIL_NORMALISE_SQL,
-                                    SESSION_STATE_SQL, USERS_WITH_ROLES_SQL)
-from vitalflow.plans.governance import (BACKFILL_DATES_SQL, CONNECTOR_HEALTH_SQL, JOB_HISTORY_SQL, LATEST_JOB_SQL,
-                                        NEXT_QUEUED_JOB_SQL)
+                                    PERMISSION_GATE_SQL, SESSION_REVOKE_SQL, SESSION_STATE_SQL, USERS_WITH_ROLES_SQL)
+from vitalflow.plans.governance import (BACKFILL_ADMISSION_SQL, BACKFILL_DATES_SQL, CONNECTOR_HEALTH_SQL,
+                                        DUE_FOR_SYNC_SQL, JOB_HISTORY_SQL, LATEST_JOB_SQL, NEXT_QUEUED_JOB_SQL)
 from vitalflow.plans.ingest import ACCOUNT_REF_HASH_SQL, IDEMPOTENCY_KEY_SQL, OCCURRED_AT_ALIGN_SQL
 from vitalflow.plans.pipeline import (CANONICAL_METRIC_DAILY_SQL, JSON_FLATTEN_SQL, MART_METRIC_SUMMARY_SQL,
                                       METRIC_DAILY_FACT_SQL, SPECIAL_METRICS_SQL)
@@ -33,4 +33,8 @@ ORACLE_SQL = {
     "canonical_metric_daily": CANONICAL_METRIC_DAILY_SQL,
     "metric_daily_fact": METRIC_DAILY_FACT_SQL,
     "mart_metric_summary": MART_METRIC_SUMMARY_SQL,
+    "backfill_admission": BACKFILL_ADMISSION_SQL,
+    "due_for_sync": DUE_FOR_SYNC_SQL,
+    "session_revoke": SESSION_REVOKE_SQL,
+    "permission_gate": PERMISSION_GATE_SQL,
 }

@@ -127,3 +127,22 @@ SELECT a.user_id, a.status, coalesce(r.roles, []::VARCHAR[]) AS roles,
        CASE WHEN len(coalesce(r.roles, []::VARCHAR[])) = 0 THEN ['viewer'] ELSE r.roles END AS login_roles
 FROM user_account a LEFT JOIN r USING (user_id) LEFT JOIN p USING (user_id)
 """
+
+SESSION_REVOKE_SQL = """
+SELECT s.session_id,
+       coalesce(s.revoked_at, CASE WHEN a.status = 'disabled' THEN TIMESTAMPTZ '2026-03-01 00:00:00+00' END)
+           AS revoked_at
+FROM user_session s LEFT JOIN user_account a USING (user_id)
+"""
+
+PERMISSION_GATE_SQL = f"""
+WITH st AS ({SESSION_STATE_SQL}),
+p AS (SELECT ur.user_id, list_distinct(list(rp.permission_code)) AS permissions
+      FROM user_role ur JOIN role_permission rp USING (role_code) GROUP BY ur.user_id)
+SELECT st.session_id,
+       CASE WHEN st.state IN ('not_found', 'revoked', 'expired') THEN 'unauthenticated'
+            WHEN st.state = 'disabled' THEN 'disabled'
+            WHEN NOT coalesce(list_contains(p.permissions, 'health.domain.read'), false) THEN 'denied'
+            ELSE 'allowed' END AS decision
+FROM st LEFT JOIN p USING (user_id)
+"""

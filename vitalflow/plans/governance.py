@@ -161,3 +161,40 @@ FROM (SELECT *, row_number() OVER (PARTITION BY system_code ORDER BY triggered_a
                                    job_id DESC NULLS LAST) AS rank FROM sync_job)
 WHERE rank <= 20
 """
+
+BACKFILL_ADMISSION_SQL = """
+WITH opts AS (SELECT DISTINCT system_code, connector_code FROM connector_option WHERE enabled),
+usable AS (SELECT DISTINCT c.system_code FROM core_source c JOIN opts o USING (system_code, connector_code)
+           WHERE c.connector_code IS NOT NULL),
+running AS (SELECT system_code, min(triggered_at) AS first_running FROM sync_job WHERE status = 'running'
+            GROUP BY system_code)
+SELECT j.job_id,
+       CASE WHEN j.backfill_start_at IS NULL OR j.backfill_end_at IS NULL OR j.backfill_start_at > j.backfill_end_at
+                 THEN 'range_invalid'
+            WHEN j.backfill_end_at - j.backfill_start_at > INTERVAL 30 DAY THEN 'range_too_long'
+            WHEN u.system_code IS NULL THEN 'no_core_source'
+            WHEN r.first_running IS NOT NULL AND r.first_running < j.triggered_at THEN 'job_running'
+            ELSE 'admitted' END AS verdict
+FROM sync_job j LEFT JOIN usable u USING (system_code) LEFT JOIN running r USING (system_code)
+WHERE j.job_type = 'backfill_once'
+"""
+
+DUE_FOR_SYNC_SQL = """
+WITH opts AS (SELECT DISTINCT system_code, connector_code FROM connector_option WHERE enabled),
+pending AS (SELECT DISTINCT system_code FROM sync_job WHERE status IN ('queued', 'running')),
+last_auto AS (SELECT system_code, max(triggered_at) AS last_auto FROM sync_job WHERE job_type = 'auto_sync'
+              GROUP BY system_code),
+x AS (SELECT c.*, o.system_code IS NOT NULL AS enabled, p.system_code IS NOT NULL AS pending, l.last_auto,
+             l.last_auto + to_minutes(CAST(greatest(coalesce(c.auto_sync_interval_minutes, 60), 15) AS BIGINT))
+                 AS next_due_at
+      FROM core_source c LEFT JOIN opts o USING (system_code, connector_code)
+      LEFT JOIN pending p USING (system_code) LEFT JOIN last_auto l USING (system_code)),
+r AS (SELECT system_code, next_due_at,
+             CASE WHEN connector_code IS NULL OR NOT enabled THEN 'no_connector'
+                  WHEN NOT coalesce(auto_sync_enabled, false) THEN 'disabled'
+                  WHEN pending THEN 'pending'
+                  WHEN last_auto IS NULL OR TIMESTAMPTZ '2026-05-01 00:00:00+00' >= next_due_at THEN 'due'
+                  ELSE 'not_due' END AS reason
+      FROM x)
+SELECT system_code, reason, reason = 'due' AS due, next_due_at FROM r
+"""

@@ -5,8 +5,10 @@ from vitalflow.plans.access import (BOOTSTRAP_ROLES_SQL, EFFECTIVE_PERMISSIONS_S
 from vitalflow.plans.governance import (BACKFILL_ADMISSION_SQL, BACKFILL_DATES_SQL, CONNECTOR_HEALTH_SQL,
                                         DUE_FOR_SYNC_SQL, JOB_HISTORY_SQL, LATEST_JOB_SQL, NEXT_QUEUED_JOB_SQL)
 from vitalflow.plans.ingest import ACCOUNT_REF_HASH_SQL, IDEMPOTENCY_KEY_SQL, OCCURRED_AT_ALIGN_SQL
-from vitalflow.plans.pipeline import (CANONICAL_METRIC_DAILY_SQL, JSON_FLATTEN_SQL, MART_METRIC_SUMMARY_SQL,
-                                      METRIC_DAILY_FACT_SQL, SPECIAL_METRICS_SQL)
+from vitalflow.plans.pipeline import (ACTIVITY_FACT_SQL, ACTIVITY_MEASURES_SQL, CANONICAL_ACTIVITY_SQL,
+                                      CANONICAL_METRIC_DAILY_SQL, JSON_FLATTEN_SQL, MART_ACTIVITY_TOPIC_SQL,
+                                      MART_DAILY_OVERVIEW_SQL, MART_METRIC_SUMMARY_SQL, METRIC_DAILY_FACT_SQL,
+                                      SPECIAL_METRICS_SQL, TOPIC_ROLLUP_SQL)
 from vitalflow.plans.reports import (DOMINANT_ACCOUNT_SQL, INGEST_PROFILE_SQL, INGEST_RECENT_SQL,
                                      LATE_ARRIVAL_REPORT_SQL)
 
@@ -33,6 +35,12 @@ ORACLE_SQL = {
     "canonical_metric_daily": CANONICAL_METRIC_DAILY_SQL,
     "metric_daily_fact": METRIC_DAILY_FACT_SQL,
     "mart_metric_summary": MART_METRIC_SUMMARY_SQL,
+    "canonical_activity": CANONICAL_ACTIVITY_SQL,
+    "activity_measures": ACTIVITY_MEASURES_SQL,
+    "activity_fact": ACTIVITY_FACT_SQL,
+    "mart_activity_topic": MART_ACTIVITY_TOPIC_SQL,
+    "mart_daily_overview": MART_DAILY_OVERVIEW_SQL,
+    "topic_rollup": TOPIC_ROLLUP_SQL,
     "backfill_admission": BACKFILL_ADMISSION_SQL,
     "due_for_sync": DUE_FOR_SYNC_SQL,
     "session_revoke": SESSION_REVOKE_SQL,

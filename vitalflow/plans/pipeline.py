@@ -327,3 +327,132 @@ SELECT account_ref, metric_date AS stat_date, metric_name, CAST(sum(source_count
        CAST(sum(CASE WHEN quality_flag <> 'ok' THEN source_count ELSE 0 END) AS BIGINT) AS quality_issue_count
 FROM fact GROUP BY account_ref, metric_date, metric_name
 """
+
+
+def _activity_versions_duckdb() -> str:
+    """DuckDB: every activity object of every activities snapshot, fields extracted."""
+    def text(k):
+        return f"nullif(json_extract_string(a, '$.{k}'), '')"
+
+    def dec(k):
+        t = f"trim(json_extract_string(a, '$.{k}'))"
+        return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN coalesce(TRY_CAST({t} AS DECIMAL(18,4)), CAST(TRY_CAST({t} AS DOUBLE) AS DECIMAL(18,4))) END")
+
+    measures = ",\n       ".join("coalesce(" + ", ".join(dec(k) for k in keys) + f") AS {name}"
+                                 for name, keys in can.ACTIVITY_MEASURES)
+
+    def flag(k):
+        return f"lower(coalesce(json_extract_string(a, '$.{k}'), ''))"
+
+    return f"""
+WITH ev AS (
+  SELECT raw_id AS health_event_id, json_extract_string(payload_json, '$.account_ref') AS account_ref,
+         CASE WHEN regexp_full_match(json_extract_string(payload_json, '$.metric_date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(json_extract_string(payload_json, '$.metric_date') AS DATE) END AS metric_date,
+         coalesce(json_extract(payload_json, '$.data'), '{{}}'::JSON) AS d
+  FROM raw_event
+  WHERE source_id = 'wearable_health' AND json_extract_string(payload_json, '$.metric_type') = 'activities'),
+lists AS (
+  SELECT health_event_id, account_ref, metric_date,
+         CASE WHEN json_type(d) = 'ARRAY' THEN d
+              WHEN json_type(d, '$.value') = 'ARRAY' THEN json_extract(d, '$.value')
+              WHEN json_type(d, '$.activities') = 'ARRAY' THEN json_extract(d, '$.activities')
+              WHEN json_type(d, '$.activityList') = 'ARRAY' THEN json_extract(d, '$.activityList') END AS lst
+  FROM ev),
+acts AS (
+  SELECT l.health_event_id, l.account_ref, l.metric_date, CAST(e.key AS INTEGER) AS list_pos, e.value AS a
+  FROM lists l, json_each(l.lst) AS e WHERE l.lst IS NOT NULL AND json_type(e.value) = 'OBJECT')
+SELECT health_event_id, account_ref, metric_date, list_pos,
+       coalesce({text('activityId')}, {text('activity_id')}, {text('summaryId')}, {text('id')}) AS activity_id,
+       coalesce({text('activityType.typeKey')}, {text('activityType.typeName')}, {text('activityType')},
+                {text('typeKey')}, {text('type')}, 'unknown') AS activity_type,
+       CASE WHEN {flag('isIndoor')} = 'true' THEN true WHEN {flag('isIndoor')} = 'false' THEN false
+            WHEN {flag('indoor')} = 'true' THEN true WHEN {flag('indoor')} = 'false' THEN false END AS is_indoor,
+       {measures},
+       CASE WHEN regexp_full_match(trim(json_extract_string(a, '$.lapCount')), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(json_extract_string(a, '$.lapCount')) AS INTEGER) END AS lap_count,
+       json_extract_string(a, '$.routeId') AS route_id, json_extract_string(a, '$.gearId') AS gear_id,
+       json_extract_string(a, '$.startTimeGMT') AS start_time_gmt,
+       json_extract_string(a, '$.startTime') AS start_time,
+       json_extract_string(a, '$.startTimeLocal') AS start_time_local
+FROM acts
+"""
+
+
+CANONICAL_ACTIVITY_BASE_SQL = f"""
+SELECT md5(account_ref || '::' || activity_id) AS activity_event_id, *
+FROM (SELECT *, row_number() OVER (PARTITION BY account_ref, activity_id
+                                   ORDER BY metric_date DESC NULLS FIRST, health_event_id DESC, list_pos DESC) AS rn
+      FROM ({_activity_versions_duckdb()}) WHERE activity_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+CANONICAL_ACTIVITY_SQL = f"""
+SELECT activity_event_id, account_ref, activity_id, health_event_id, metric_date, activity_type, is_indoor,
+       duration_seconds, distance_meters, calories_kcal, lap_count, route_id, gear_id
+FROM ({CANONICAL_ACTIVITY_BASE_SQL})
+"""
+
+ACTIVITY_MEASURES_SQL = f"""
+SELECT account_ref, activity_id, {', '.join(can.MEASURE_COLUMNS)} FROM ({CANONICAL_ACTIVITY_BASE_SQL})
+"""
+
+ACTIVITY_FACT_WIDE_SQL = f"""
+WITH b AS (
+  SELECT *, coalesce(
+      CASE WHEN regexp_full_match(start_time_gmt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+           THEN TRY_CAST(start_time_gmt AS TIMESTAMPTZ) END,
+      CASE WHEN regexp_full_match(start_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+           THEN TRY_CAST(start_time AS TIMESTAMPTZ) END,
+      CASE WHEN regexp_full_match(start_time_local, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?')
+           THEN TRY_CAST(start_time_local || '+08:00' AS TIMESTAMPTZ) END) AS start_at
+  FROM ({CANONICAL_ACTIVITY_BASE_SQL}))
+SELECT *, coalesce(CAST(timezone('Asia/Shanghai', start_at) AS DATE), metric_date) AS activity_date,
+       coalesce(account_ref, '') <> '' AND coalesce(activity_id, '') <> '' AND coalesce(activity_type, '') <> ''
+           AS is_valid
+FROM b
+"""
+
+ACTIVITY_FACT_SQL = f"""
+SELECT activity_event_id, account_ref, activity_id, activity_type, start_at, activity_date, is_valid
+FROM ({ACTIVITY_FACT_WIDE_SQL})
+"""
+
+
+def _topic_sql() -> str:
+    from vitalflow.operators import mart as m
+    parts = ["count(*) AS activity_count"]
+    parts += [f"CAST(coalesce(sum({c}), 0) AS DECIMAL(18,4)) AS {c}_sum" for c in m.ZERO_SUMS]
+    parts += [f"CAST(sum({c}) AS DECIMAL(18,4)) AS {c}_sum" for c in m.NULL_SUMS]
+    parts += ["CAST(sum(lap_count) AS BIGINT) AS lap_count_sum"]
+    parts += [f"{_exact_mean4_duckdb(c)} AS {c}_avg" for c in m.MEANS]
+    parts += [f"max({c}) AS {c}_max" for c in m.MAXES]
+    parts += ["count(DISTINCT nullif(route_id, '')) AS route_covered_count",
+              "count(DISTINCT nullif(gear_id, '')) AS gear_used_count", "max(start_at) AS latest_start_at",
+              "CAST(NULL AS TIMESTAMPTZ) AS updated_at"]
+    return (f"SELECT account_ref, activity_date AS stat_date, activity_type, {', '.join(parts)} "
+            f"FROM ({ACTIVITY_FACT_WIDE_SQL}) GROUP BY account_ref, activity_date, activity_type")
+
+
+MART_ACTIVITY_TOPIC_SQL = _topic_sql()
+
+TOPIC_ROLLUP_SQL = f"""
+SELECT activity_type, count(*) AS day_rows, CAST(sum(activity_count) AS BIGINT) AS activity_count,
+       count(DISTINCT account_ref) AS account_count, CAST(sum(distance_meters_sum) AS DECIMAL(18,4)) AS distance_meters_sum
+FROM ({MART_ACTIVITY_TOPIC_SQL}) GROUP BY activity_type
+"""
+
+MART_DAILY_OVERVIEW_SQL = f"""
+SELECT account_ref, stat_date,
+       max(CASE WHEN metric_name = 'sleep_duration_min' THEN value_avg END) AS sleep_duration_min,
+       max(CASE WHEN metric_name = 'resting_hr_bpm' THEN value_avg END) AS resting_hr_bpm,
+       max(CASE WHEN metric_name = 'stress_level_avg' THEN value_avg END) AS stress_level_avg,
+       max(CASE WHEN metric_name = 'body_battery_avg' THEN value_avg END) AS body_battery_avg,
+       max(CASE WHEN metric_name = 'steps_count' THEN coalesce(value_max, value_avg, value_min) END) AS steps_count,
+       max(CASE WHEN metric_name = 'active_kcal' THEN coalesce(value_max, value_avg, value_min) END) AS active_kcal,
+       CAST(count(*) FILTER (WHERE quality_ok_count > 0 AND value_avg IS NOT NULL) AS INTEGER) AS coverage_metric_count,
+       CAST(coalesce(sum(quality_issue_count), 0) AS INTEGER) AS quality_issue_count,
+       CAST(NULL AS TIMESTAMPTZ) AS updated_at
+FROM ({MART_METRIC_SUMMARY_SQL}) GROUP BY account_ref, stat_date
+"""

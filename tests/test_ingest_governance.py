@@ -10,7 +10,6 @@ from vitalflow.functions.digest import canonical_json_text
 from vitalflow.operators import governance as gov
 from vitalflow.operators import ingest as ing
 from vitalflow.plans.ingest import land_batch
-from vitalflow.plans.storage import write_table
 from vitalflow.session import new_run_dir
 from vitalflow.sources.tables import SCHEMAS, read_table
 

@@ -19,16 +19,6 @@ def text_at(v: str, path: str) -> str:
     return f"try_variant_get({v}, '{path}', 'string')"
 
 
-def kind_sql(v_sql: str) -> str:
-    """SQL: JSON kind of a scalar-or-container variant: number/string/boolean/null/object/array."""
-    t = f"schema_of_variant({v_sql})"
-    return (f"CASE WHEN {v_sql} IS NULL THEN NULL "
-            f"WHEN {t} RLIKE '{NUMBER_TYPES_RE}' THEN 'number' "
-            f"WHEN {t} = 'STRING' THEN 'string' WHEN {t} = 'BOOLEAN' THEN 'boolean' "
-            f"WHEN {t} = 'VOID' THEN 'null' WHEN {t} LIKE 'OBJECT%' THEN 'object' "
-            f"WHEN {t} LIKE 'ARRAY%' THEN 'array' END")
-
-
 def is_number_sql(v_sql: str) -> str:
     return f"(schema_of_variant({v_sql}) RLIKE '{NUMBER_TYPES_RE}')"
 

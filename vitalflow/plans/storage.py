@@ -26,7 +26,3 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
 def read_written(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
-
-def cut_lineage(df: DataFrame, path: str) -> DataFrame:
-    """Materialise an intermediate result as a table so later stages read files, not lineage."""
-    return write_table(df, path)

@@ -9,8 +9,9 @@ from vitalflow.plans.pipeline import (ACTIVITY_FACT_SQL, ACTIVITY_MEASURES_SQL,
                                       CANONICAL_METRIC_DAILY_SQL, JSON_FLATTEN_SQL, MART_ACTIVITY_TOPIC_SQL,
                                       MART_DAILY_OVERVIEW_SQL, MART_METRIC_SUMMARY_SQL, METRIC_DAILY_FACT_SQL,
                                       SPECIAL_METRICS_SQL, TOPIC_ROLLUP_SQL)
-from vitalflow.plans.reports import (DOMINANT_ACCOUNT_SQL, INGEST_PROFILE_SQL, INGEST_RECENT_SQL,
-                                     LATE_ARRIVAL_REPORT_SQL)
+from vitalflow.plans.reports import (ANNOTATION_ADMIT_SQL, DOMINANT_ACCOUNT_SQL, INGEST_PROFILE_SQL,
+                                     INGEST_RECENT_SQL, LATE_ARRIVAL_REPORT_SQL, SIGNAL_FILTER_SQL,
+                                     SNAPSHOT_PROFILE_SQL)
 
 ORACLE_SQL = {
     "connector_health": CONNECTOR_HEALTH_SQL,
@@ -41,6 +42,9 @@ ORACLE_SQL = {
     "mart_activity_topic": MART_ACTIVITY_TOPIC_SQL,
     "mart_daily_overview": MART_DAILY_OVERVIEW_SQL,
     "topic_rollup": TOPIC_ROLLUP_SQL,
+    "annotation_admit": ANNOTATION_ADMIT_SQL,
+    "signal_filter": SIGNAL_FILTER_SQL,
+    "snapshot_profile": SNAPSHOT_PROFILE_SQL,
     "backfill_admission": BACKFILL_ADMISSION_SQL,
     "due_for_sync": DUE_FOR_SYNC_SQL,
     "session_revoke": SESSION_REVOKE_SQL,

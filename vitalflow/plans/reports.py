@@ -274,3 +274,70 @@ def metric_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("account_count"),
         *[F.count(c).alias(f"{c}_accounts") for c in COVERAGE_METRICS],
         F.count_if(all_six).alias("full_coverage_accounts"))
+
+
+def _annotation_admit_sql() -> str:
+    from vitalflow.plans.pipeline import CANONICAL_ACTIVITY_BASE_SQL
+    uuid = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+    return f"""
+WITH ev AS (SELECT raw_id AS id FROM raw_event WHERE source_id = 'wearable_health'),
+act AS (SELECT activity_event_id AS id FROM ({CANONICAL_ACTIVITY_BASE_SQL}) WHERE activity_event_id IS NOT NULL)
+SELECT a.annotation_id,
+       CASE WHEN a.target_type IS NULL OR a.target_type NOT IN ('health_event', 'health_activity_event')
+                 THEN 'bad_target_type'
+            WHEN NOT coalesce(length(a.target_id) BETWEEN 1 AND 128 AND length(a.label) BETWEEN 1 AND 64
+                              AND length(a.value) BETWEEN 1 AND 256, false) THEN 'bad_field'
+            WHEN a.target_type = 'health_event' AND NOT regexp_full_match(a.target_id, '{uuid}') THEN 'bad_format'
+            WHEN a.target_type = 'health_event' AND a.target_id NOT IN (SELECT id FROM ev) THEN 'not_found'
+            WHEN a.target_type = 'health_activity_event' AND a.target_id NOT IN (SELECT id FROM act) THEN 'not_found'
+            ELSE 'accepted' END AS verdict
+FROM annotation a
+"""
+
+
+ANNOTATION_ADMIT_SQL = _annotation_admit_sql()
+
+SIGNAL_FILTER_SQL = """
+WITH r AS (SELECT raw_id, json_extract_string(payload_json, '$.metric_type') AS metric_type,
+                  json_extract(payload_json, '$.data') AS d FROM raw_event),
+m AS (SELECT raw_id, metric_type, d,
+             json_type(d) = 'OBJECT' AND EXISTS (
+               SELECT 1 FROM json_each(d) e
+               WHERE e.key <> 'heartRateValues' AND e.type <> 'NULL'
+                 AND NOT (e.type = 'VARCHAR' AND json_extract_string(e.value, '$') = '')
+                 AND NOT (e.type = 'BOOLEAN' AND json_extract_string(e.value, '$') = 'false')
+                 AND NOT (e.type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                          AND TRY_CAST(json_extract_string(e.value, '$') AS DOUBLE) = 0)) AS meaningful
+      FROM r)
+SELECT raw_id, metric_type,
+       CASE WHEN d IS NULL OR json_type(d) = 'NULL' OR CAST(d AS VARCHAR) IN ('{}', '[]') THEN 'no_data'
+            WHEN metric_type = 'heart_rate'
+                 AND NOT (coalesce(json_type(d, '$.heartRateValues') = 'ARRAY'
+                                   AND json_array_length(d, '$.heartRateValues') > 0, false)
+                          OR coalesce(meaningful, false)) THEN 'no_data'
+            WHEN metric_type = 'resting_heart_rate'
+                 AND NOT (coalesce(json_type(d, '$.allMetrics.metricsMap') = 'OBJECT'
+                                   AND CAST(json_extract(d, '$.allMetrics.metricsMap') AS VARCHAR) <> '{}', false)
+                          OR coalesce(json_type(d, '$.groupedMetrics') = 'OBJECT'
+                                      AND CAST(json_extract(d, '$.groupedMetrics') AS VARCHAR) <> '{}', false))
+                 THEN 'no_data'
+            ELSE 'signal' END AS signal
+FROM m
+"""
+
+SNAPSHOT_PROFILE_SQL = """
+WITH e AS (
+  SELECT json_extract_string(payload_json, '$.account_ref') AS account_ref,
+         json_extract_string(payload_json, '$.metric_type') AS metric_type,
+         CASE WHEN regexp_full_match(json_extract_string(payload_json, '$.metric_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(json_extract_string(payload_json, '$.metric_date') AS DATE) END AS metric_date,
+         json_extract_string(payload_json, '$.fetched_at') AS f, payload_hash
+  FROM raw_event WHERE source_id = 'wearable_health'),
+t AS (SELECT *, CASE WHEN regexp_matches(f, '(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN TRY_CAST(f AS TIMESTAMPTZ)
+                     WHEN nullif(trim(f), '') IS NOT NULL THEN TRY_CAST(f || '+08:00' AS TIMESTAMPTZ) END AS fetched_at
+      FROM e)
+SELECT account_ref, metric_type, metric_date, count(*) AS snapshot_count,
+       count(DISTINCT payload_hash) AS distinct_payloads, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at, count(*) > 1 AS refetched
+FROM t GROUP BY account_ref, metric_type, metric_date
+"""

@@ -8,6 +8,7 @@ only recomputes from the last written layer.
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,7 @@ def run_layered_build(spark: SparkSession, raw: DataFrame, out_root: str,
 
 
 _BUILT: dict[tuple, dict] = {}
+_BUILD_LOCK = threading.RLock()
 
 
 def _build_key(spark: SparkSession, data_dir: str) -> tuple:
@@ -134,17 +136,19 @@ def layered_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = _build_key(spark, data_dir)
     raw = read_table(spark, data_dir, "raw_event")
-    report, tables = run_layered_build(spark, raw, table_path(spark, "built", str(abs(hash(key[1])))))
-    if len(tables) == len(LAYER_ORDER) and all(r["status"] == "passed" for r in report.collect()):
-        _BUILT[key] = tables
+    with _BUILD_LOCK:  # one build at a time per application: they share the output folder
+        report, tables = run_layered_build(spark, raw, table_path(spark, "built", str(abs(hash(key[1])))))
+        if len(tables) == len(LAYER_ORDER) and all(r["status"] == "passed" for r in report.collect()):
+            _BUILT[key] = tables
     return report
 
 
 def built_layers(spark: SparkSession, data_dir: str) -> dict:
     """Written layer tables for a data folder, built (and checked) once per application."""
     key = _build_key(spark, data_dir)
-    if key not in _BUILT:
-        layered_build_run(spark, data_dir)
+    with _BUILD_LOCK:
+        if key not in _BUILT:
+            layered_build_run(spark, data_dir)
     if key not in _BUILT:
         raise RuntimeError("the layered build failed its checks; see layered_build_run")
     return _BUILT[key]

@@ -4,7 +4,8 @@ from vitalflow.plans.access import (BOOTSTRAP_ROLES_SQL, EFFECTIVE_PERMISSIONS_S
                                     PERMISSION_GATE_SQL, SESSION_REVOKE_SQL, SESSION_STATE_SQL, USERS_WITH_ROLES_SQL)
 from vitalflow.plans.governance import (BACKFILL_ADMISSION_SQL, BACKFILL_DATES_SQL, CONNECTOR_HEALTH_SQL,
                                         DUE_FOR_SYNC_SQL, JOB_HISTORY_SQL, LATEST_JOB_SQL, NEXT_QUEUED_JOB_SQL)
-from vitalflow.plans.ingest import ACCOUNT_REF_HASH_SQL, IDEMPOTENCY_KEY_SQL, OCCURRED_AT_ALIGN_SQL
+from vitalflow.plans.ingest import (ACCOUNT_REF_HASH_SQL, CONTRACT_VALIDATE_SQL, IDEMPOTENCY_KEY_SQL,
+                                    OCCURRED_AT_ALIGN_SQL)
 from vitalflow.plans.pipeline import (ACTIVITY_FACT_SQL, ACTIVITY_MEASURES_SQL, CANONICAL_ACTIVITY_SQL,
                                       CANONICAL_METRIC_DAILY_SQL, JSON_FLATTEN_SQL, MART_ACTIVITY_TOPIC_SQL,
                                       MART_DAILY_OVERVIEW_SQL, MART_METRIC_SUMMARY_SQL, METRIC_DAILY_FACT_SQL,
@@ -45,6 +46,7 @@ ORACLE_SQL = {
     "annotation_admit": ANNOTATION_ADMIT_SQL,
     "signal_filter": SIGNAL_FILTER_SQL,
     "snapshot_profile": SNAPSHOT_PROFILE_SQL,
+    "contract_validate": CONTRACT_VALIDATE_SQL,
     "backfill_admission": BACKFILL_ADMISSION_SQL,
     "due_for_sync": DUE_FOR_SYNC_SQL,
     "session_revoke": SESSION_REVOKE_SQL,

@@ -72,3 +72,48 @@ def test_metric_coverage_counts(spark, small_dir):
     ov = build.built_layers(spark, small_dir)["mart_daily_overview"]
     assert cov.agg(F.sum("account_count")).first()[0] == ov.count()
     assert cov.agg(F.sum("steps_count_accounts")).first()[0] == ov.where("steps_count IS NOT NULL").count()
+
+
+def test_range_rebuild_touches_only_its_partitions(spark, small_dir):
+    import datetime as dt
+    import hashlib
+    import os
+    from vitalflow.plans.maintenance import rebuild_overview_range
+    from vitalflow.plans.storage import write_table
+    from vitalflow.session import new_run_dir
+    from vitalflow.sources.tables import read_table
+
+    path = os.path.join(new_run_dir(spark, "test-range"), "overview")
+    full = build.built_layers(spark, small_dir)["mart_daily_overview"]
+    write_table(full, path, "stat_date")
+
+    def digests():
+        out = {}
+        for part in sorted(os.listdir(path)):
+            if part.startswith("stat_date="):
+                for f in sorted(os.listdir(os.path.join(path, part))):
+                    with open(os.path.join(path, part, f), "rb") as fh:
+                        out[(part, f)] = hashlib.sha256(fh.read()).hexdigest()
+        return out
+
+    before = digests()
+    start, end = dt.date(2026, 3, 1), dt.date(2026, 3, 7)
+    rows = rebuild_overview_range(read_table(spark, small_dir, "raw_event"), path, start, end)
+    after = digests()
+    inside = {f"stat_date={start + dt.timedelta(days=i)}" for i in range(7)}
+    assert {k: v for k, v in before.items() if k[0] not in inside} == \
+        {k: v for k, v in after.items() if k[0] not in inside}
+    cols = [c for c in full.columns if c != "updated_at"]
+    want = full.where(F.col("stat_date").between(start, end)).select(*cols)
+    got = rows.select(*cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_serving_rejects_bad_arguments(spark, small_dir):
+    import pytest
+    for kwargs in ({"page": 0}, {"page_size": 201}, {"start_date": "2026-03-05", "end_date": "2026-03-01"},
+                   {"start_date": "20260301"}):
+        with pytest.raises(ValueError):
+            serving.mart_summary_page(spark, small_dir, **kwargs)
+    with pytest.raises(ValueError):
+        serving.domain_metric_page(spark, small_dir, start_date=None)

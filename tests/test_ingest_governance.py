@@ -113,3 +113,43 @@ def test_config_and_allowlist(spark):
     assert cfg == {"a": (7, "Asia/Shanghai", False), "b": (90, "Asia/Shanghai", True), "c": (3, "Asia/Shanghai", True)}
     al = {r["system_code"]: (r["metrics"], r["dropped"]) for r in gov.metric_allowlist(opts).collect()}
     assert al["a"] == (["sleep", "heart_rate"], ["bogus"]) and len(al["b"][0]) == 32
+
+
+def test_cycle_stats_assigns_sends_to_the_run_window(spark):
+    # Made-up runs and audit rows: two overlapping health runs, one other system, sends inside and outside.
+    t = dt.datetime(2026, 1, 1, 10, tzinfo=UTC)
+    m = dt.timedelta(minutes=1)
+    jobs = _jobs(spark, [
+        ("j1", "health", "w", "auto_sync", None, None, "success", None, t, t, t + 30 * m, None),
+        ("j2", "health", "w", "auto_sync", None, None, "failed", None, t, t + 20 * m, t + 90 * m, "x"),
+        ("j3", "time", "c", "auto_sync", None, None, "success", None, t, t, t + 30 * m, None)])
+    audit = spark.createDataFrame([
+        ("a1", "wearable_health", "k1", t + 5 * m, "ok", None, None, t),
+        ("a2", "wearable_health", "k2", t + 25 * m, "error", "RAW_WRITE_FAILED", None, t),
+        ("a3", "wearable_health", "k3", t + 80 * m, "ok", None, None, t),
+        ("a4", "wearable_health", "k4", t + 200 * m, "ok", None, None, t)], SCHEMAS["request_audit"])
+    got = {r["job_id"]: (r["send_count"], r["ingested_count"], r["failed_count"], r["cycle_status"])
+           for r in gov.cycle_stats(jobs, audit).collect()}
+    assert got == {"j1": (1, 1, 0, "success"), "j2": (2, 1, 1, "failed")}
+
+
+def test_profile_upsert_overwrites_and_fills_defaults(spark):
+    from vitalflow.operators import access as acc
+    t = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    # Made-up accounts and profile submissions for the test.
+    users = spark.createDataFrame([("u1", "ann@x.io", "h", "active", False, t, t),
+                                   ("u2", "bob@x.io", "h", "active", False, t, t),
+                                   ("u3", "@x.io", "h", "active", True, t, t)], SCHEMAS["user_account"])
+    from decimal import Decimal
+    stored = spark.createDataFrame([("u2", "Bobby", "Europe/Paris", "m", None, Decimal("180.00"), Decimal("80.00"), t)],
+                                   acc.PROFILE_DDL)
+    subs = spark.createDataFrame([("u1", "Ann", None, None, None, 170.5, None, t),
+                                  ("u2", " ", "UTC", None, None, None, None, t)],
+                                 "user_id string, display_name string, timezone string, gender string, "
+                                 "birth_date date, height_cm double, weight_kg double, submitted_at timestamp")
+    profiles, rejected = acc.upsert_profiles(stored, subs, t)
+    view = {r["user_id"]: (r["display_name"], r["timezone"], r["profile_completed"], r["profile_source"])
+            for r in acc.profiles_with_defaults(users, profiles, subs.where("user_id = 'u1'")).collect()}
+    assert view == {"u1": ("Ann", "Asia/Shanghai", True, "stored"), "u2": ("Bobby", "Europe/Paris", False, "stored"),
+                    "u3": ("user", "Asia/Shanghai", True, "default")}
+    assert [r["user_id"] for r in rejected.collect()] == ["u2"]

@@ -117,3 +117,16 @@ def test_serving_rejects_bad_arguments(spark, small_dir):
             serving.mart_summary_page(spark, small_dir, **kwargs)
     with pytest.raises(ValueError):
         serving.domain_metric_page(spark, small_dir, start_date=None)
+
+
+def test_approx_distinct_within_allowed_error(spark, data_root):
+    import os
+    d = os.path.join(data_root, "sf0.01")
+    keys = ["account_ref", "stat_date", "activity_type"]
+    exact = pipeline.mart_activity_topic(spark, d).select(*keys, "route_covered_count", "gear_used_count")
+    approx = pipeline.approx_topic_distinct(spark, d)
+    rows = exact.join(approx, keys, "full").collect()
+    assert rows and all(r["route_covered_est"] is not None and r["route_covered_count"] is not None for r in rows)
+    for r in rows:
+        for e, a in ((r["route_covered_count"], r["route_covered_est"]), (r["gear_used_count"], r["gear_used_est"])):
+            assert (a == 0) if e == 0 else (abs(a - e) <= 1 if e < 20 else abs(a - e) <= 0.05 * e)

@@ -3,7 +3,8 @@
 from vitalflow.plans.access import (BOOTSTRAP_ROLES_SQL, EFFECTIVE_PERMISSIONS_SQL, EMAIL_NORMALISE_SQL,
                                     PERMISSION_GATE_SQL, SESSION_REVOKE_SQL, SESSION_STATE_SQL, USERS_WITH_ROLES_SQL)
 from vitalflow.plans.governance import (BACKFILL_ADMISSION_SQL, BACKFILL_DATES_SQL, CONNECTOR_HEALTH_SQL,
-                                        DUE_FOR_SYNC_SQL, JOB_HISTORY_SQL, LATEST_JOB_SQL, NEXT_QUEUED_JOB_SQL)
+                                        DISABLE_CASCADE_SQL, DUE_FOR_SYNC_SQL, JOB_HISTORY_SQL, LATEST_JOB_SQL,
+                                        NEXT_QUEUED_JOB_SQL, SEED_UPSERT_SQL)
 from vitalflow.plans.ingest import (ACCOUNT_REF_HASH_SQL, CONTRACT_VALIDATE_SQL, IDEMPOTENCY_KEY_SQL,
                                     OCCURRED_AT_ALIGN_SQL)
 from vitalflow.plans.pipeline import (ACTIVITY_FACT_SQL, ACTIVITY_MEASURES_SQL, CANONICAL_ACTIVITY_SQL,
@@ -47,6 +48,8 @@ ORACLE_SQL = {
     "signal_filter": SIGNAL_FILTER_SQL,
     "snapshot_profile": SNAPSHOT_PROFILE_SQL,
     "contract_validate": CONTRACT_VALIDATE_SQL,
+    "disable_cascade": DISABLE_CASCADE_SQL,
+    "seed_upsert": SEED_UPSERT_SQL,
     "backfill_admission": BACKFILL_ADMISSION_SQL,
     "due_for_sync": DUE_FOR_SYNC_SQL,
     "session_revoke": SESSION_REVOKE_SQL,

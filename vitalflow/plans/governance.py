@@ -198,3 +198,25 @@ r AS (SELECT system_code, next_due_at,
       FROM x)
 SELECT system_code, reason, reason = 'due' AS due, next_due_at FROM r
 """
+
+DISABLE_CASCADE_SQL = """
+WITH opts AS (SELECT DISTINCT system_code, connector_code,
+                     CASE WHEN system_code = 'health' AND connector_code = 'wearable_sync' THEN false ELSE enabled END
+                         AS enabled
+              FROM connector_option),
+hit AS (SELECT *, system_code = 'health' AND coalesce(connector_code = 'wearable_sync', false) AS h FROM core_source),
+src AS (SELECT system_code, CASE WHEN h THEN NULL ELSE connector_code END AS connector_code,
+               CASE WHEN h THEN false ELSE auto_sync_enabled END AS auto_sync_enabled, auto_sync_interval_minutes
+        FROM hit)
+SELECT s.system_code, s.connector_code, s.auto_sync_enabled, s.auto_sync_interval_minutes,
+       o.enabled AS connector_enabled
+FROM src s LEFT JOIN opts o USING (system_code, connector_code)
+"""
+
+SEED_UPSERT_SQL = f"""
+WITH seeds(role_code, permission_code) AS (VALUES {", ".join(f"('{r}', '{p}')" for r, p in gov.SEED_GRANTS)}),
+ex AS (SELECT DISTINCT role_code, permission_code FROM role_permission)
+SELECT role_code, permission_code, false AS inserted FROM ex
+UNION ALL
+SELECT s.role_code, s.permission_code, true AS inserted FROM seeds s ANTI JOIN ex USING (role_code, permission_code)
+"""

@@ -369,7 +369,7 @@ def activity_versions(events: DataFrame) -> DataFrame:
     ).where(F.col("activity_id").isNotNull())
 
 
-ACTIVITY_COLUMNS = ["activity_event_id", "account_ref", "activity_id", "health_event_id", "metric_date",
+ACTIVITY_COLUMNS = ["activity_event_id", "account_ref", "activity_id", "health_event_id", "metric_date", "list_pos",
                     "activity_type", "is_indoor", *MEASURE_COLUMNS, "lap_count", "route_id", "gear_id",
                     "start_time_gmt", "start_time", "start_time_local", "activity_json"]
 

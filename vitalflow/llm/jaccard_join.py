@@ -12,6 +12,7 @@ several components in a part, across those components.  No similar pair is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,7 +47,13 @@ class Similarity:
         while len(self.edges) < band + 3:
             self.band(self.edges[-1])
         differ = 2 * (self.edges[band + 2] - 1) * (100 - self.percent) // (100 + self.percent)
-        return (differ + 1 + differ // 1000, differ // 1000) if differ else (0, 0)
+        if not differ:
+            return 0, 0
+        empty = 0
+        for _ in range(8):  # half as many again as the smallest set of the band leaves empty on average
+            parts = differ + 1 + empty
+            empty = int(1.5 * parts * math.exp(-self.edges[band] / parts))
+        return differ + 1 + empty, empty
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:

@@ -34,7 +34,7 @@ SEED = 32                     # bytes of the first buckets
 WINDOWS = LENGTH - SEED + 1   # 169 windows hold a seed
 BLOCK = 13                    # 13 blocks of 13 windows
 PAD = 2 * LENGTH
-SLICE = 1 << 19
+SLICE = 1 << 16
 FILTER_BITS = 27
 FLUSH = 1_000_000
 WHOLE, BLOCK_CORE, BLOCK_ALL, WINDOW = (U(k * 0x1000193) for k in range(1, 5))
@@ -65,23 +65,22 @@ class Strings:
         self.starts = offsets[:-1] + PAD * np.arange(1, n + 1)
         codes = np.full(len(data) + PAD * (n + 1), U(0x1234567890ABCDEF))
         codes[np.arange(len(data)) + np.repeat(PAD * np.arange(1, n + 1), self.sizes)] = BYTE_CODES[data]
-        self.doubled = {1: codes}
         k = 1
-        while 2 * k <= 256:
+        while k < SEED:
             codes = pair(codes[:-k], codes[k:])
             k *= 2
-            if k in (32, 128, 256):
-                self.doubled[k] = codes
+        self.seeds = codes
 
     def at(self, places: np.ndarray, size: int) -> np.ndarray:
-        """Identifiers of the strings of `size` bytes at `places`."""
-        k = max(k for k in self.doubled if k <= size)
-        ids = self.doubled[k]
-        return ids[places] if k == size else pair(ids[places], ids[places + size - k])
+        """Identifiers of the strings of `size` bytes at `places`, from those of seeds at later offsets."""
+        ids = self.seeds[places]
+        for offset in (*range(SEED, size - SEED, SEED), size - SEED):
+            ids = pair(ids, self.seeds[places + offset])
+        return ids
 
     def anchors(self):
         """(places, seeds, least seed of each window; 0 where no window starts)."""
-        seeds = self.doubled[SEED]
+        seeds = self.seeds
         inside = np.zeros(len(seeds) + PAD, np.int8)
         long = self.sizes >= LENGTH
         inside[self.starts[long]] += 1
@@ -129,94 +128,119 @@ def _blocks(strings, places, seeds, whole, least, repeats, done):
             mix(strings.at(starts, LENGTH + BLOCK - 1) + BLOCK_ALL))
 
 
-NAMES = ["key", "string", "start", "end"]
-
-
-def _rows(keys, strings, starts, ends, known=None):
-    key = pa.array(keys) if known is None else pa.array(keys, mask=~known)
-    return pa.RecordBatch.from_arrays([key, strings if isinstance(strings, pa.Array) else pa.array(strings),
-                                       pa.array(starts), pa.array(ends)], NAMES)
-
-
-def _settle(held: list) -> Iterator[pa.RecordBatch]:
-    """Strings found twice here are repeats for certain; others go on, one row for each string."""
-    if not held:
-        return
-    keys, ids, starts, ends = (np.concatenate(x) for x in zip(*held))
-    order = np.argsort(ids, kind="stable")
-    keys, ids, starts, ends = (x[order] for x in (keys, ids, starts, ends))
-    same = ids[1:] == ids[:-1]
-    again = np.concatenate((same, [False])) | np.concatenate(([False], same))
-    # Covered runs of one text are joined before they leave the task.
-    k, s, e = keys[again], starts[again], ends[again]
-    by = np.lexsort((s, k))
-    k, s, e = k[by], s[by], e[by]
-    if len(k):
-        new = np.concatenate(([True], (k[1:] != k[:-1]) | (s[1:] > s[:-1] + LENGTH)))
-        at = np.flatnonzero(new)
-        yield _rows(k[at], pa.nulls(len(at), pa.int64()), s[at], np.maximum.reduceat(e, at))
-    single = np.flatnonzero(~again)
-    yield _rows(keys[single], ids[single].view(np.int64), starts[single], ends[single])
-    # One row without a text tells other tasks that the string is here too.
-    first = np.flatnonzero(again & np.concatenate(([True], ~same)))
-    yield _rows(np.zeros(len(first), np.int64), ids[first].view(np.int64), starts[first], ends[first], np.zeros(len(first), bool))
+NAMES = ["key", "string", "core", "start", "end"]
+FOUND = "key long, string long, core long, start long, end long"
+
+
+def _rows(n, **columns):
+    """A batch of n found strings; columns that are not given are null."""
+    return pa.RecordBatch.from_arrays([pa.array(columns[c].view(np.int64)) if c in columns else pa.nulls(n, pa.int64())
+                                       for c in NAMES], NAMES)
+
+
+class Found:
+    """Strings found by one task, as (text key, identifier, common part, start, end)."""
+
+    def __init__(self):
+        self.held, self.size = [], 0
+
+    def add(self, keys, strings, ids, cores, starts, length):
+        starts, one = np.unique(starts, return_index=True)  # anchors can share a string
+        row = np.searchsorted(strings.starts, np.minimum(starts + length - 1, strings.starts[-1] + strings.sizes[-1]), "right") - 1
+        begin = starts - strings.starts[row]
+        self.held.append((keys[row], ids[one], cores[one], np.maximum(begin, 0), np.minimum(begin + length, strings.sizes[row])))
+        self.size += len(one)
+
+    def settle(self) -> Iterator[pa.RecordBatch]:
+        """Strings found twice here are repeats for certain; others go on, one row for each string."""
+        if not self.size:
+            return
+        keys, ids, cores, starts, ends = (np.concatenate(x) for x in zip(*self.held))
+        self.held, self.size = [], 0
+        order = np.argsort(ids)
+        same = ids[order][1:] == ids[order][:-1]
+        again = np.concatenate((same, [False])) | np.concatenate(([False], same))
+        # Covered runs of one text are joined before they leave the task.
+        sure = order[again]
+        sure = sure[np.lexsort((starts[sure], keys[sure]))]
+        k, s, e = keys[sure], starts[sure], ends[sure]
+        if len(k):
+            at = np.flatnonzero(np.concatenate(([True], (k[1:] != k[:-1]) | (s[1:] > s[:-1] + LENGTH))))
+            yield _rows(len(at), key=k[at], start=s[at], end=np.maximum.reduceat(e, at))
+        single = order[~again]
+        yield _rows(len(single), key=keys[single], string=ids[single], core=cores[single], start=starts[single], end=ends[single])
+        # One row without a text tells other tasks that the string is here too.
+        first = order[again & np.concatenate(([True], ~same))]
+        yield _rows(len(first), string=ids[first])
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key, start, end): byte runs covered by repeated strings, possibly overlapping; docs has key and text."""
-    sc = docs.sparkSession.sparkContext
+    sc, staging = docs.sparkSession.sparkContext, Staging(docs.sparkSession, "strings")
     texts = docs.select("text")
 
     def seeds(batch):
         for _, _, _, seeds, whole, _ in _anchored(batch.column(0)):
-            yield seeds
-            yield whole
+            yield np.concatenate((seeds, whole))
 
     repeats = sc.broadcast(seen(texts, seeds, FILTER_BITS)[1])
-
     done = set()
 
     def blocks(batch):
         for _, strings, places, seeds, whole, least in _anchored(batch.column(0)):
-            _, core, every = _blocks(strings, places, seeds, whole, least, repeats.value, done)
-            yield core
-            yield every
+            yield np.concatenate(_blocks(strings, places, seeds, whole, least, repeats.value, done)[1:])
 
     block_repeats = sc.broadcast(seen(texts, blocks, FILTER_BITS)[1])
 
-    def collect(batches):
-        done, block_done, held, size = set(), set(), [], 0
+    def large(batches):
+        """Whole surroundings and blocks that may repeat; common parts of blocks that surely don't."""
+        done, found = set(), Found()
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for first, strings, places, found, whole, least in _anchored(batch.column(1)):
-                def add(ids, starts, length):
-                    starts, one = np.unique(starts, return_index=True)  # anchors can share a string
-                    ids = ids[one]
-                    row = np.searchsorted(strings.starts, np.minimum(starts + length - 1, len(strings.doubled[1]) - PAD), "right") - 1
-                    begin = starts - strings.starts[row]
-                    held.append((keys[first + row], ids, np.maximum(begin, 0), np.minimum(begin + length, strings.sizes[row])))
-                    return len(ids)
-
-                twice = contains(repeats.value, found) & contains(repeats.value, whole)
-                size += add(whole[twice], places[twice] - (WINDOWS - 1), LENGTH + WINDOWS - 1)
-                starts, core, every = _blocks(strings, places, found, whole, least, repeats.value, done)
+            keys, split = batch.column(0).to_numpy(), []
+            for first, strings, places, seeds, whole, least in _anchored(batch.column(1)):
+                twice = contains(repeats.value, seeds) & contains(repeats.value, whole)
+                found.add(keys[first:], strings, whole[twice], np.zeros(twice.sum(), np.uint64), places[twice] - (WINDOWS - 1), LENGTH + WINDOWS - 1)
+                starts, core, every = _blocks(strings, places, seeds, whole, least, repeats.value, done)
                 maybe = contains(block_repeats.value, every)
-                size += add(every[maybe], starts[maybe], LENGTH + BLOCK - 1)
-                left = np.flatnonzero(contains(block_repeats.value, core))
-                left = left[_once_each(every[left], maybe[left], block_done)]
-                windows = (starts[left][:, None] + np.arange(BLOCK)).reshape(-1)
+                found.add(keys[first:], strings, every[maybe], core[maybe], starts[maybe], LENGTH + BLOCK - 1)
+                split.append(core[~maybe & contains(block_repeats.value, core)])
+                if found.size > FLUSH:
+                    yield from found.settle()
+            split = np.unique(np.concatenate(split)) if split else np.zeros(0, np.uint64)
+            yield _rows(len(split), core=split)
+        yield from found.settle()
+
+    coarse = staging.write(docs.select("key", "text").mapInArrow(large, FOUND))
+    # Blocks to split: their common part repeats, but for one text at least the whole block does not.
+    single = counted(coarse).where("n = 1 and core != 0").select("core")
+    opened = sc.broadcast(seen(coarse.where("string is null and core is not null").select("core").union(single),
+                               lambda b: iter([b.column(0).to_numpy().view(np.uint64)]), FILTER_BITS)[0])
+
+    def small(batches):
+        """The single windows of those blocks."""
+        done, block_done, found = set(), set(), Found()
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for first, strings, places, seeds, whole, least in _anchored(batch.column(1)):
+                starts, core, every = _blocks(strings, places, seeds, whole, least, repeats.value, done)
+                left = np.flatnonzero(contains(opened.value, core) & contains(block_repeats.value, core))
+                left = left[_once_each(every[left], contains(block_repeats.value, every[left]), block_done)]
+                windows = np.unique((starts[left][:, None] + np.arange(BLOCK)).reshape(-1))
                 windows = windows[least[np.minimum(windows, len(least) - 1)] > 0]
-                size += add(mix(strings.at(windows, LENGTH) + WINDOW), windows, LENGTH)
-                if size > FLUSH:
-                    yield from _settle(held)
-                    held, size = [], 0
-        yield from _settle(held)
-
-    schema = "key long, string long, start long, end long"
-    found = Staging(docs.sparkSession, "strings").write(docs.select("key", "text").mapInArrow(collect, schema))
-    counted = (found.where("string is not null")
-               .selectExpr("key", "start", "end", "count(*) over (partition by string) n").where("n > 1 and key is not null"))
-    return found.where("string is null").select("key", "start", "end").union(counted.select("key", "start", "end"))
+                found.add(keys[first:], strings, mix(strings.at(windows, LENGTH) + WINDOW), np.zeros(len(windows), np.uint64), windows, LENGTH)
+                if found.size > FLUSH:
+                    yield from found.settle()
+        yield from found.settle()
+
+    fine = staging.write(docs.select("key", "text").mapInArrow(small, FOUND))
+    parts = [t.where("string is null and key is not null").select("key", "start", "end") for t in (coarse, fine)]
+    parts += [counted(t).where("n > 1 and key is not null").select("key", "start", "end") for t in (coarse, fine)]
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def counted(found: DataFrame) -> DataFrame:
+    """Adds n, in how many rows a string was found; rows without a text count as two."""
+    return found.where("string is not null").selectExpr("*", "sum(if(key is null, 2, 1)) over (partition by string) as n")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

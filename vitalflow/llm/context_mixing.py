@@ -7,8 +7,10 @@ far, learned from all words, and the whole word so far, learned from the most
 frequent words.  Their log-odds are added with weights chosen by a gate (how much the
 longest context has seen); the weights are learned online, word after word, by
 logistic regression on the coding cost, and a word's own counts are left out while it
-trains them.  The negated sum over all bits is the cost of a word, so a text's score
-is its total log-probability, and bits per byte follow from it.
+trains them.  The product over all bits is the chance of spelling a word; it is added to
+the word's share of the corpus, with the share of words seen only once as the chance
+that a word is new.  A text's score is its total log-probability, and bits per byte
+follow from it.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ from vitalflow.llm.textarrays import LOWER, mix, slices, words
 
 U = np.uint64
 ORDERS = (1, 2, 3, 5)            # bytes of context
-ORDER_BITS = (16, 18, 20, 20)    # 2**bits counters each
-WORD_BITS = 22                   # counters of the whole-word context
+ORDER_BITS = (16, 18, 18, 18)    # 2**bits counters each
+WORD_BITS = 18                   # counters of the whole-word context
 FREQUENT = 1 << 18               # most frequent words that every task holds
-REMEMBERED = 1 << 16             # of those, the words that the whole-word context learns
+REMEMBERED = 1 << 12             # of those, the words that the whole-word context learns
 GATES = 10
 RATE, BLOCK = 0.02, 4096
 STARTS = np.concatenate(([0], np.cumsum([1 << b for b in ORDER_BITS]))).astype(np.int64)
@@ -151,8 +153,8 @@ def _chunks(counts: np.ndarray, size: int = 1 << 15) -> Iterator[pa.RecordBatch]
                                              ["place", "counts"])
 
 
-def train(vocabulary: DataFrame, frequent: list) -> tuple[np.ndarray, np.ndarray]:
-    """(counts, weights) of the predictors, learned from a table of word counts.
+def train(vocabulary: DataFrame, frequent: list):
+    """(broadcast counts, weights) of the predictors, learned from a table of word counts.
 
     Both have a fixed size whatever the corpus; frequent: the most frequent (word, n).
     """
@@ -205,7 +207,7 @@ def train(vocabulary: DataFrame, frequent: list) -> tuple[np.ndarray, np.ndarray
               .selectExpr("mass", "posexplode(weights) as (place, weight)").groupBy("place")
               .agg((F.sum(F.col("mass") * F.col("weight")) / F.sum("mass")).alias("weight")).orderBy("place").collect())
     weights = np.array([r.weight for r in fitted] or [0.3] * (GATES * (len(ORDERS) + 2))).reshape(GATES, -1)
-    return counts, weights
+    return shared, weights
 
 
 def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 7 = 2") -> DataFrame:
@@ -220,18 +222,21 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as strin
     docs = docs.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
     vocabulary = staging.write(count_words(docs, "not held_out"))
     ends = docs.where("not held_out").count()
-    total, kinds = vocabulary.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, kinds, once = vocabulary.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    new_word = max(once, 1) / max(total, 2)
+    n_words = max(total, 1)
     total, kinds = total + ends, kinds + (ends > 0)
     frequent = vocabulary.where("n > 0").orderBy(F.desc("n"), "key").limit(FREQUENT).collect()
-    model = spark.sparkContext.broadcast(train(vocabulary, frequent))
+    counters, weights = train(vocabulary, frequent)
 
     def cost(batches):
-        counts, weights = model.value
         for batch in batches:
             for at in range(0, len(batch), 20_000):
                 part = batch[at:at + 20_000]
+                spelled = 10 ** costs(weights, counters.value, *word_arrays(part.column(1)))
+                share = part.column(2).to_numpy() / n_words
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(costs(weights, counts, *word_arrays(part.column(1))))],
+                    [part.column(0), part.column(2), pa.array(np.log10((1 - new_word) * share + new_word * spelled + 1e-300))],
                     ["key", "n", "cost"])
 
     priced = staging.write(vocabulary.mapInArrow(cost, "key long, n long, cost double"))

@@ -35,7 +35,7 @@ WINDOWS = LENGTH - SEED + 1   # 169 windows hold a seed
 BLOCK = 13                    # 13 blocks of 13 windows
 PAD = 2 * LENGTH
 SLICE = 1 << 16
-FILTER_BITS = 27
+FILTER_BITS, BLOCK_FILTER_BITS = 27, 28
 FLUSH = 1_000_000
 WHOLE, BLOCK_CORE, BLOCK_ALL, WINDOW = (U(k * 0x1000193) for k in range(1, 5))
 
@@ -190,7 +190,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         for _, strings, places, seeds, whole, least in _anchored(batch.column(0)):
             yield np.concatenate(_blocks(strings, places, seeds, whole, least, repeats.value, done)[1:])
 
-    block_repeats = sc.broadcast(seen(texts, blocks, FILTER_BITS)[1])
+    block_repeats = sc.broadcast(seen(texts, blocks, BLOCK_FILTER_BITS)[1])
 
     def large(batches):
         """Whole surroundings and blocks that may repeat; common parts of blocks that surely don't."""

@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL = "decimal(18,4)"
-# A plain decimal written as text: optional minus, digits, optional fraction.
-PLAIN_DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal written as text: optional minus, digits, optional fraction.  The last part
+# allows no further character; "$" would let a line end pass.
+PLAIN_DECIMAL_RE = "^-?[0-9]+([.][0-9]+)?(?![^0]|0)"
 
 
 def _half_up_quotient(s: str, n: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.byte_bpe import Vocabulary, encode, read_ranks
-from vitalflow.llm.staging import read_table
+from vitalflow.llm.staging import Staging, read_table
 from vitalflow.session import new_run_dir
 
 KEYS = ("source", "lang", "version")
@@ -58,6 +58,7 @@ class TokenLedger:
             raise ValueError(f"not a batch name: {batch!r}")
         if self._done(batch):
             return False
+        changes = Staging(self.spark, "changes").write(changes)  # read three times, counted once
         named = changes.where("doc_id is not null")
         latest = named.groupBy("doc_id", "version").agg(
             F.max(F.struct((F.col("op") != "delete").alias("stays"), "tokens", "source", "lang")).alias("c"))

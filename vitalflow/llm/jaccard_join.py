@@ -5,9 +5,15 @@ differ in at most d = (a + b)(1 - t) / (1 + t) shingles.  The shingles of a set
 dealt by hash into more than d parts, and each part is reduced to a sketch of 64
 parity bits, the XOR of its hashes.  Differing sketch bits never outnumber
 differing shingles, so a similar pair has at least one part with the same sketch
-(pigeonhole), within bands of similar set size.  Sets that share a sketch are
-compared exactly: first with one representative of the part, then, where that left
-several components in a part, across those components.  No similar pair is lost.
+(pigeonhole), within bands of similar set size.
+
+Sets that share a sketch are first compared with one leader, the set that meets most
+others.  Where that leaves several components under a sketch, a few sets are compared
+across components directly.  Many are first told apart by their differences from the
+leader: two similar sets that are not both similar to it differ from it in common
+shingles, enough of them for the first ones, in a fixed order, to meet.  So a large group
+of texts that are alike, but not similar enough, does not cost the square of its size, and
+no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ from vitalflow.llm.staging import Staging, read_table
 from vitalflow.llm.textarrays import mix, slices, word_windows, words
 
 U = np.uint64
+FEW = 32    # sets under one sketch that are compared directly
+BANDS = 2   # sizes of differences told apart, per largest difference of similar sets
 
 
 class Similarity:
@@ -150,16 +158,41 @@ def _id_hashes(ids: pa.Array) -> np.ndarray:
     return mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + U(5))
 
 
-def _similar(batches, percent):
+def difference_keys(leader: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Keys under which sets similar to `other` meet it, unless both are similar to `leader`.
+
+    Let x and y be the numbers of shingles in which two sets differ from the leader.  If
+    the sets differ from each other in at most d, these differences share s = (x + y - d) / 2
+    shingles or more, so one of the first x - s + 1 and one of the first y - s + 1 are the
+    same.  Sharing none puts the leader between the sets, hence similar to both.  The lowest two
+    bits say whether the partner's difference is of the same band (0), a larger (1) or a smaller one (2).
+    """
+    own = np.setdiff1d(other, leader, assume_unique=True)
+    differ = np.concatenate((own, np.setdiff1d(leader, other, assume_unique=True)))  # rare shingles first
+    n, most = len(differ), len(other) * (100 - percent) // percent
+    width = max(1, len(leader) * (100 - percent) // percent // BANDS)
+    band, out = n // width, []
+    for partner in range(max(0, n - most) // width, (n + most) // width + 1):
+        shared = max(1, (n + max(1, partner * width) - most + 1) // 2)
+        pair = mix(np.array([(min(band, partner) << 32) + max(band, partner)], np.uint64))
+        side = 0 if partner == band else 1 if partner > band else 2
+        out.append(mix(differ[:max(0, n - shared + 1)] + pair) & ~U(3) | U(side))
+    return np.concatenate(out)
+
+
+def _compare(batches, percent):
+    """Whether each pair is similar and, under a crowded sketch, the difference keys of b from a."""
     for batch in batches:
-        left, right = batch.column(2), batch.column(3)
-        keep = []
-        for i in range(len(batch)):
-            a, b = left[i].values.to_numpy(), right[i].values.to_numpy()
+        left, right = batch.column(3), batch.column(4)
+        similar, keys = [], []
+        for i, crowded in enumerate(batch.column(2).to_pylist()):
+            a, b = (x[i].values.to_numpy().view(np.uint64) for x in (left, right))
             both = np.sort(np.concatenate((a, b)))
             common = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(100 * common >= percent * (len(a) + len(b) - common))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            similar.append(100 * common >= percent * (len(a) + len(b) - common))
+            keys.append(difference_keys(a, b, percent).view(np.int64) if crowded else None)
+        yield _table(["a", "b", "similar", "keys"], batch.column(0), batch.column(1), pa.array(similar, pa.bool_()),
+                     pa.array(keys, pa.list_(pa.int64())))
 
 
 def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -178,9 +211,14 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
                .groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")))
 
     keys = docs.select("text").mapInArrow(lambda b: _sketch(b, size, percent), "key long, set_id long")
-    shared = staging.write(keys.selectExpr("key", "set_id", "min(set_id) over (partition by key) lead",
+    shared = staging.write(keys.selectExpr("key", "set_id", "min(set_id) over (partition by key) first",
                                            "max(set_id) over (partition by key) last")
-                           .where("lead < last").select("key", "set_id", "lead"))
+                           .where("first < last").select("key", "set_id").distinct())
+    members = shared.groupBy("key").agg(F.count("*").alias("members"))
+    meets = shared.join(members, "key").groupBy("set_id").agg(F.sum("members").alias("meets"))
+    leaders = shared.join(meets, "set_id").groupBy("key").agg(
+        F.max(F.struct("meets", "set_id")).alias("most"), (F.count("*") > FEW).alias("crowded"))
+    shared = staging.write(shared.join(leaders.selectExpr("key", "most.set_id lead", "crowded"), "key"))
     named = staging.write(shared.select("set_id").distinct().join(classes, "set_id"))
     wanted = docs.sparkSession.sparkContext.broadcast(
         seen(named.select("first_id"), lambda b: iter([_id_hashes(b.column(0))]), 24)[0])
@@ -188,24 +226,35 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
         docs.mapInArrow(lambda b: _members(b, size, wanted), "doc_id long, shingles array<long>")
         .join(named, F.col("doc_id") == F.col("first_id")).dropDuplicates(["set_id"]).select("set_id", "n", "shingles"))
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         sized = (pairs.join(named.select(F.col("set_id").alias("a"), F.col("n").alias("na")), "a")
                  .join(named.select(F.col("set_id").alias("b"), F.col("n").alias("nb")), "b")
-                 .where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b"))
+                 .where(f"crowded or 100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b", "crowded"))
         both = (sized.join(shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
                 .join(shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
-        return both.select("a", "b", "left", "right").mapInArrow(lambda x: _similar(x, percent), "a long, b long")
+        return staging.write(both.select("a", "b", "crowded", "left", "right").mapInArrow(
+            lambda x: _compare(x, percent), "a long, b long, similar boolean, keys array<long>"))
 
-    found = staging.write(links(shared.where("lead != set_id").select(F.col("lead").alias("a"), F.col("set_id").alias("b")).distinct()))
+    led = compare(shared.where("lead != set_id").groupBy(F.col("lead").alias("a"), F.col("set_id").alias("b"))
+                  .agg(F.max("crowded").alias("crowded")))
+    found = led.where("similar").select("a", "b")
     parts = staging.write(connected_components(found, staging))
     split = (shared.join(parts, F.col("set_id") == F.col("node"), "left")
-             .select("key", "set_id", F.coalesce("component", "set_id").alias("part")))
+             .select("key", "set_id", "lead", "crowded", F.coalesce("component", "set_id").alias("part")))
     mixed = split.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("key")
     split = staging.write(split.join(mixed, "key"))
-    across = (split.select("key", F.col("set_id").alias("a"), F.col("part").alias("pa"))
-              .join(split.select("key", F.col("set_id").alias("b"), F.col("part").alias("pb")), "key")
-              .where("pa < pb").select("a", "b").distinct())
-    more = staging.write(links(across))
+
+    def across(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        return (left.select(*on, F.col("set_id").alias("x"), F.col("part").alias("px"))
+                .join(right.select(*on, F.col("set_id").alias("y"), F.col("part").alias("py")), list(on))
+                .where("px != py").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+
+    few = split.where("not crowded")
+    many = split.where("crowded").select(F.col("lead").alias("a"), F.col("set_id").alias("b"), "part").distinct()
+    apart = staging.write(led.join(many, ["a", "b"]).select("a", F.col("b").alias("set_id"), "part", F.explode("keys").alias("k"))
+                          .selectExpr("a", "set_id", "part", "shiftright(k, 2) as difference", "k & 3 as side"))
+    pairs = across(few, few, "key").union(across(apart.where("side < 2"), apart.where("side != 1"), "a", "difference"))
+    more = compare(pairs.distinct().withColumn("crowded", F.lit(False))).where("similar").select("a", "b")
     if not more.isEmpty():
         parts = staging.write(connected_components(found.union(more), staging))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import zoneinfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -353,3 +354,39 @@ def cycle_stats(sync_job: DataFrame, request_audit: DataFrame, system_code: str
                       F.when(F.col("failed_count") == 0, "success").otherwise("failed").alias("cycle_status"),
                       F.when(F.col("failed_count") > 0, F.format_string("%d of %d sends failed", "failed_count",
                                                                          "send_count")).alias("message"))
+
+
+def with_fetch_outcomes(stats: DataFrame, fetch_outcome: DataFrame) -> DataFrame:
+    """Cycle statistics with what became of each job's fetches; a failed fetch or sign-in fails the cycle."""
+    def n(*outcomes):
+        return F.count_if(F.col("outcome").isin(*outcomes))
+
+    per_job = fetch_outcome.groupBy("job_id").agg(
+        n("ingested").alias("fetched_count"), n("no_data").alias("no_data_count"),
+        n("not_supported").alias("not_supported_count"),
+        n("error", "send_failed", "auth_failed").alias("fetch_failed_count"))
+    counts = ["fetched_count", "no_data_count", "not_supported_count", "fetch_failed_count"]
+    return (stats.join(per_job, "job_id", "left").fillna(0, counts)
+            .withColumn("cycle_status", F.when(F.col("fetch_failed_count") > 0, "failed").otherwise(F.col("cycle_status")))
+            .withColumn("message", F.when(F.col("fetch_failed_count") > 0, F.concat_ws(
+                "; ", "message", F.format_string("%d fetches failed", "fetch_failed_count"))).otherwise(F.col("message"))))
+
+
+def backfill_gaps(events: DataFrame, as_of: dt.date, max_days: int = 30) -> DataFrame:
+    """Ranges of at most `max_days` dates that cover the dates without events, per account.
+
+    An account's history runs from its first metric date to `as_of`.  Dates are made
+    distinct before the window, so an account brings at most one row a date to it.
+    """
+    dates = (events.where(F.col("account_ref").isNotNull() & (F.col("metric_date") <= F.lit(as_of)))
+             .select("account_ref", "metric_date").distinct())
+    after = F.lead("metric_date").over(Window.partitionBy("account_ref").orderBy("metric_date"))
+    gaps = (dates.select("account_ref", F.date_add("metric_date", 1).alias("first"),
+                         F.date_sub(F.coalesce(after, F.date_add(F.lit(as_of), 1)), 1).alias("last"))
+            .where("first <= last"))
+    ranges = (gaps.select("*", F.explode(F.expr(f"sequence(0, datediff(last, first) div {max_days})")).alias("k"))
+              .select("account_ref", F.expr(f"date_add(first, cast(k * {max_days} AS int))").alias("range_start"),
+                      F.expr(f"least(last, date_add(first, cast(k * {max_days} + {max_days - 1} AS int)))").alias("range_end")))
+    return ranges.select("*", F.expr("cast(datediff(range_end, range_start) + 1 AS bigint)").alias("missing_days"),
+                         F.expr("timestamp_seconds(unix_date(range_start) * 86400L - 28800)").alias("backfill_start_at"),
+                         F.expr("timestamp_seconds(unix_date(range_end) * 86400L + 86399 - 28800)").alias("backfill_end_at"))

@@ -32,6 +32,17 @@ def metric_summary(fact: DataFrame) -> DataFrame:
         .select(*SUMMARY_COLUMNS))
 
 
+def metric_period(summary: DataFrame) -> DataFrame:
+    """Daily summaries rolled up to calendar weeks (from Monday) and months; every day weighs the same."""
+    periods = F.expr("inline(array(struct('week' AS period_type, date_sub(stat_date, weekday(stat_date)) AS period_start), "
+                     "struct('month' AS period_type, trunc(stat_date, 'MM') AS period_start)))")
+    return (summary.where(F.col("stat_date").isNotNull()).select("*", periods)
+            .groupBy("account_ref", "period_type", "period_start", "metric_name").agg(
+                F.count("value_avg").alias("day_count"), exact_mean4("value_avg").alias("value_avg"),
+                F.min("value_min").alias("value_min"), F.max("value_max").alias("value_max"),
+                *[F.sum(c).alias(c) for c in ("sample_count", "quality_ok_count", "quality_issue_count")]))
+
+
 OVERVIEW_METRICS = ["sleep_duration_min", "resting_hr_bpm", "stress_level_avg", "body_battery_avg",
                     "steps_count", "active_kcal"]
 OVERVIEW_COLUMNS = ["account_ref", "stat_date", *OVERVIEW_METRICS, "coverage_metric_count",

@@ -29,7 +29,7 @@ PARTITION_COLUMN = {"canonical_event": "metric_date", "canonical_metric_daily":
                     "mart_metric_summary": "stat_date", "mart_daily_overview": "stat_date",
                     "mart_activity_topic": "stat_date"}
 KEYS = {"canonical_event": ["health_event_id"],
-        "canonical_metric_daily": ["metric_row_id"],
+        "canonical_metric_daily": ["health_event_id", "metric_name", "value_source_path"],
         "canonical_activity": ["account_ref", "activity_id"],
         "metric_daily_fact": ["account_ref", "metric_date", "metric_name"],
         "activity_fact": ["account_ref", "activity_id"],
@@ -92,8 +92,11 @@ def layer_checks(name: str, table: DataFrame, t: dict) -> list[DataFrame]:
 
 
 def run_layered_build(spark: SparkSession, raw: DataFrame, out_root: str,
-                      layers: list[str] | None = None) -> tuple[DataFrame, dict]:
-    """Build, write and check each layer in order; returns (report, written tables)."""
+                      layers: list[str] | None = None, stop_on_failure: bool = True) -> tuple[DataFrame, dict]:
+    """Build, write and check each layer in order; returns (report, written tables).
+
+    Without `stop_on_failure` the later layers are built all the same, for reports on what is wrong.
+    """
     layers = layers or LAYER_ORDER
     tables: dict[str, DataFrame] = {}
     report = []
@@ -115,17 +118,27 @@ def run_layered_build(spark: SparkSession, raw: DataFrame, out_root: str,
         ok = all(r["passed"] for r in outcome)
         rows = next(r["rows"] for r in outcome if r["rows"] is not None)
         report.append((name, rows, "passed" if ok else "failed"))
-        failed = not ok
+        failed = stop_on_failure and not ok
     frame = spark.createDataFrame(report, "table_name string, row_count bigint, status string")
     return frame, tables
 
 
-_BUILT: dict[tuple, dict] = {}
+_BUILT: dict[tuple, tuple[bool, dict]] = {}
 _BUILD_LOCK = threading.RLock()
 
 
-def _build_key(spark: SparkSession, data_dir: str) -> tuple:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+def _build_key(raw: DataFrame) -> tuple:
+    """Names the raw files as they are now, so that new or rewritten ones lead to a new build."""
+    newest = raw.agg(F.max("_metadata.file_modification_time")).first()[0]
+    return raw.sparkSession.sparkContext.applicationId, newest, tuple(sorted(raw.inputFiles()))
+
+
+def _build(spark: SparkSession, raw: DataFrame, stop_on_failure: bool) -> DataFrame:
+    key = _build_key(raw)
+    report, tables = run_layered_build(spark, raw, table_path(spark, "built"), stop_on_failure=stop_on_failure)
+    if len(tables) == len(LAYER_ORDER):
+        _BUILT[key] = all(r["status"] == "passed" for r in report.collect()), tables
+    return report
 
 
 def layered_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,21 +147,21 @@ def layered_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
     When every layer passes, the written tables serve the reports and serving
     queries of this application (see built_layers).
     """
-    key = _build_key(spark, data_dir)
-    raw = read_table(spark, data_dir, "raw_event")
-    with _BUILD_LOCK:  # one build at a time per application: they share the output folder
-        report, tables = run_layered_build(spark, raw, table_path(spark, "built", str(abs(hash(key[1])))))
-        if len(tables) == len(LAYER_ORDER) and all(r["status"] == "passed" for r in report.collect()):
-            _BUILT[key] = tables
-    return report
+    with _BUILD_LOCK:
+        return _build(spark, read_table(spark, data_dir, "raw_event"), stop_on_failure=True)
+
 
+def built_layers(spark: SparkSession, data_dir: str, checked: bool = True) -> dict:
+    """Written layer tables for a data folder, built once per application and state of the raw table.
 
-def built_layers(spark: SparkSession, data_dir: str) -> dict:
-    """Written layer tables for a data folder, built (and checked) once per application."""
-    key = _build_key(spark, data_dir)
+    Tables that fail a check are only given to callers that ask for unchecked ones.
+    """
+    raw = read_table(spark, data_dir, "raw_event")
+    key = _build_key(raw)
     with _BUILD_LOCK:
         if key not in _BUILT:
-            layered_build_run(spark, data_dir)
-    if key not in _BUILT:
+            _build(spark, raw, stop_on_failure=checked)
+    passed, tables = _BUILT.get(key, (False, {}))
+    if checked and not passed:
         raise RuntimeError("the layered build failed its checks; see layered_build_run")
-    return _BUILT[key]
+    return tables

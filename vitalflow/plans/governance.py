@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalflow.operators import canonical as can
 from vitalflow.operators import governance as gov
 from vitalflow.plans.storage import write_table
 from vitalflow.session import table_path
@@ -151,8 +154,16 @@ WHERE s <= e
 
 
 def cycle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest sends recorded during each health sync run, and the run status they imply."""
-    return gov.cycle_stats(_t(spark, data_dir, "sync_job"), _t(spark, data_dir, "request_audit"))
+    """Sends and fetch outcomes of each health sync run, and the run status they imply."""
+    stats = gov.cycle_stats(_t(spark, data_dir, "sync_job"), _t(spark, data_dir, "request_audit"))
+    return gov.with_fetch_outcomes(stats, _t(spark, data_dir, "fetch_outcome"))
+
+
+def backfill_gap_plan(spark: SparkSession, data_dir: str, as_of_date: str = "2026-04-30") -> DataFrame:
+    """Backfill ranges for the dates on which an account has no stored health data."""
+    events = can.canonical_events(_t(spark, data_dir, "raw_event"))
+    return gov.backfill_gaps(events, dt.date.fromisoformat(as_of_date))
+
 
 JOB_HISTORY_SQL = """
 SELECT system_code, rank::INTEGER AS rank, job_id, connector_code, job_type, status, triggered_at, started_at,

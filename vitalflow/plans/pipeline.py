@@ -172,6 +172,14 @@ def mart_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def mart_metric_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly review mart; written partitioned by period type."""
+    b = _builder(spark, data_dir)
+    out = write_table(mart.metric_period(b.summary()), _out(spark, "mart_metric_period"), "period_type")
+    b.cleanup()
+    return out
+
+
 def mart_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide daily overview mart; written partitioned by stat_date."""
     b = _builder(spark, data_dir)

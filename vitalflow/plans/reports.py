@@ -19,7 +19,7 @@ def _t(spark, data_dir, name):
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = built_layers(spark, data_dir)
+    t = built_layers(spark, data_dir, checked=False)
     spec = [("canonical_event", ["health_event_id", "raw_id", "occurred_at", "ingested_at"]),
             ("canonical_metric_daily", ["metric_row_id", "health_event_id", "metric_name", "value_source_path",
                                         "quality_flag"]),
@@ -30,7 +30,7 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = built_layers(spark, data_dir)
+    t = built_layers(spark, data_dir, checked=False)
     raw = _t(spark, data_dir, "raw_event")
     spec = [("raw_event", raw, ["raw_id"]), ("raw_event", raw, ["source_id", "external_id"]),
             ("request_audit", _t(spark, data_dir, "request_audit"), ["request_id"]),
@@ -43,7 +43,7 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = built_layers(spark, data_dir)
+    t = built_layers(spark, data_dir, checked=False)
     jobs = _t(spark, data_dir, "sync_job")
     spec = [("canonical_metric_daily", t["canonical_metric_daily"], "quality_flag", QUALITY_FLAGS),
             ("metric_daily_fact", t["metric_daily_fact"], "quality_flag", QUALITY_FLAGS),
@@ -54,7 +54,7 @@ def dq_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = built_layers(spark, data_dir)
+    t = built_layers(spark, data_dir, checked=False)
     users = _t(spark, data_dir, "user_account")
     checks = [
         dq.orphans(t["canonical_metric_daily"], ["health_event_id"], t["canonical_event"], ["health_event_id"],
@@ -71,7 +71,7 @@ def dq_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = built_layers(spark, data_dir)
+    t = built_layers(spark, data_dir, checked=False)
     raw = _t(spark, data_dir, "raw_event").where(F.col("source_id") == HEALTH_SOURCE)
 
     def count_of(df, name):
@@ -89,7 +89,7 @@ def dq_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = built_layers(spark, data_dir)
+    t = built_layers(spark, data_dir, checked=False)
     return dq.union_all([
         dq.null_profile(t["canonical_activity"], "canonical_activity",
                         ["duration_seconds", "distance_meters", "calories_kcal", "lap_count", "is_indoor"]),
@@ -100,7 +100,7 @@ def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = built_layers(spark, data_dir)
+    t = built_layers(spark, data_dir, checked=False)
     raw = _t(spark, data_dir, "raw_event")
     ev, rows, act = t["canonical_event"], t["canonical_metric_daily"], t["canonical_activity"]
 

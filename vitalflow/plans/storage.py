@@ -23,6 +23,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
     return read_written(df.sparkSession, path, schema).select(*columns)
 
 
+def replace_dates(df: DataFrame, path: str, date_column: str, dates: list) -> None:
+    """Replace the partitions of `dates` by the rows of `df`; a date without rows ends up empty."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_column).parquet(path)
+    filled = {r[0] for r in df.select(date_column).distinct().collect()}  # bounded by the calendar
+    for date in set(dates) - filled:
+        name = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()
+        df.drop(date_column).limit(0).write.mode("overwrite").parquet(f"{path}/{date_column}={name}")
+
+
 def read_written(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

@@ -62,7 +62,8 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
-    return os.path.join(workspace_root(spark), *parts)
+    """Where one run writes a table: a new folder each time, so tables of earlier runs stay readable."""
+    return os.path.join(new_run_dir(spark, parts[0]), *parts[1:])
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BooleanType, IntegerType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, StringType, StructField,
                                StructType, TimestampType)
 
 S, T, B, I = StringType(), TimestampType(), BooleanType(), IntegerType()
@@ -42,6 +42,7 @@ SCHEMAS: dict[str, StructType] = {
                         ("backfill_start_at", T), ("backfill_end_at", T), ("status", S),
                         ("triggered_by", S), ("triggered_at", T), ("started_at", T),
                         ("finished_at", T), ("error_message", S)),
+    "fetch_outcome": _schema(("job_id", S), ("metric_type", S), ("fetch_date", DateType()), ("outcome", S)),
     "connector_option": _schema(("system_code", S), ("connector_code", S), ("display_name", S),
                                 ("enabled", B), ("config_json", S), ("updated_at", T)),
     "core_source": _schema(("system_code", S), ("connector_code", S), ("auto_sync_enabled", B),

@@ -1,124 +1,39 @@
-"""Language-model scores by logistic mixing of bit predictors.
-
-The corpus is reduced to its word counts.  Words are then predicted bit by bit,
-from the first byte to the end-of-word mark.  Several predictors look up how often
-the next bit was 1 after a hashed context: the last 1, 2, 3 or 5 bytes of the word so
-far, learned from all words, and the whole word so far, learned from the most
-frequent words.  Their log-odds are added with weights chosen by a gate (how much the
-longest context has seen); the weights are learned online, word after word, by
-logistic regression on the coding cost, and a word's own counts are left out while it
-trains them.  The product over all bits is the chance of spelling a word; it is added to
-the word's share of the corpus, with the share of words seen only once as the chance
-that a word is new.  A text's score is its total log-probability, and bits per byte
-follow from it.
+"""Language-model scores by mixing what nested contexts predict.
+
+A text is a sequence of words and an end.  The next word is predicted from its share of
+the corpus, which leaves
+room for new words, which are spelled byte by byte from the last 1, 2, 3 and 5 bytes
+and from the whole word so far.
+
+Each context adds its own prediction to that of the next shorter context.  The two are
+added as weighted logarithms and scaled to sum to one, which is logistic mixing for more
+than two outcomes.  The weight depends on a gate, how much the context has seen, and is
+the one that codes the training text shortest when each occurrence is left out of its own
+prediction.  All counts are tables keyed by hashed context, so they grow with the corpus.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.staging import Staging, read_table
 from vitalflow.llm.textarrays import LOWER, mix, slices, words
 
 U = np.uint64
-ORDERS = (1, 2, 3, 5)            # bytes of context
-ORDER_BITS = (16, 18, 18, 18)    # 2**bits counters each
-WORD_BITS = 18                   # counters of the whole-word context
-FREQUENT = 1 << 18               # most frequent words that every task holds
-REMEMBERED = 1 << 12             # of those, the words that the whole-word context learns
-GATES = 10
-RATE, BLOCK = 0.02, 4096
-STARTS = np.concatenate(([0], np.cumsum([1 << b for b in ORDER_BITS]))).astype(np.int64)
+ORDERS = (1, 2, 3, 5)            # bytes of context within a word; the whole word so far comes last
+MIX_WEIGHTS = (0.5, 0.75, 1.0)   # of a context's own prediction, the rest is the shorter context's
+PRIOR = 4.0                      # occurrences that the shorter context's prediction counts for
+GATES = 12
+START, END = U(0x5851F42D4C957F2D), U(0x14057B7EF767814F)
 
 
-def word_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of binary words end to end, each followed by a space as end mark, and their offsets."""
-    n = len(column)
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + n + 1].astype(np.int64)
-    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    ends = offsets - offsets[0]
-    out = np.full(len(data) + n, 32, np.uint8)
-    out[np.arange(len(data)) + np.repeat(np.arange(n), np.diff(ends))] = data
-    return out, ends + np.arange(n + 1)
-
-
-def bit_slots(data: np.ndarray, offsets: np.ndarray, whole_word: bool = True):
-    """(bits, slots): for every bit of every byte its value and its counter in each predictor."""
-    n = len(data)
-    start = np.repeat(offsets[:-1], np.diff(offsets))
-    at = np.arange(n) - start
-    contexts = []
-    for order in ORDERS:
-        value = np.zeros(n, np.uint64)
-        for back in range(1, order + 1):
-            value[back:] = np.where(at[back:] >= back, value[back:] * U(257) + data[:-back] + U(1), value[back:])
-        contexts.append(value + U(order << 56))
-    if whole_word:
-        codes = mix((data.astype(np.uint64) << U(32)) + at.astype(np.uint64) + U(3))
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes)))
-        contexts.append(total[:-1] - total[start] + U(1))
-    shifts = np.arange(7, -1, -1, dtype=np.uint8)
-    bits = (data[:, None] >> shifts) & 1
-    nodes = (np.uint16(1) << np.arange(8, dtype=np.uint16)) | (data[:, None].astype(np.uint16) >> (shifts + np.uint16(1)))
-    slots = np.empty((len(contexts), n, 8), np.int64)
-    sizes = (*ORDER_BITS, WORD_BITS)
-    for k, context in enumerate(contexts):
-        places = mix(mix(context)[:, None] + nodes.astype(np.uint64)) >> U(64 - sizes[k])
-        slots[k] = places.astype(np.int64) + STARTS[k]
-    return bits.reshape(-1), slots.reshape(len(contexts), -1)
-
-
-def add_words(counts: np.ndarray, data: np.ndarray, offsets: np.ndarray, times: np.ndarray, whole_word: bool) -> None:
-    """Count the bits of words, each occurring `times`; counts[0] all bits, counts[1] those that are 1."""
-    bits, slots = bit_slots(data, offsets, whole_word)
-    weight = np.repeat(times.astype(np.float64), np.diff(offsets) * 8)
-    for k in [len(ORDERS)] if whole_word else range(len(ORDERS)):
-        np.add.at(counts[0], slots[k], weight)
-        np.add.at(counts[1], slots[k], weight * bits)
-
-
-def inputs(counts, bits, slots, leave_out=None):
-    """Log-odds of each predictor, (predictors + 1, bits), and the gate of each bit."""
-    seen, ones = counts[0][slots], counts[1][slots]
-    if leave_out is not None:
-        own = np.minimum(leave_out, seen)
-        seen, ones = seen - own, ones - np.minimum(own * bits, ones)
-    odds = np.log((ones + 0.05) / (np.maximum(seen - ones, 0) + 0.05))
-    trust = np.sqrt(seen / (seen + 2.0))
-    gate = np.minimum(np.log2(seen[-1] + 1).astype(np.int64), GATES - 1)
-    return np.concatenate((odds * trust, np.full((1, len(bits)), 0.3))), gate
-
-
-def mixed(weights, x, gate):
-    return np.clip(np.einsum("kb,bk->b", x, weights[gate]), -30, 30)
-
-
-def learn(weights: np.ndarray, counts, data, offsets, times) -> None:
-    """One online pass over words: after each block of bits the gates' weights move down the cost gradient."""
-    bits, slots = bit_slots(data, offsets)
-    x, gate = inputs(counts, bits, slots, np.ones(len(bits)))
-    weight = np.repeat(np.sqrt(times), np.diff(offsets) * 8)
-    for a in range(0, len(bits), BLOCK):
-        b = slice(a, a + BLOCK)
-        error = (bits[b] - 1 / (1 + np.exp(-mixed(weights, x[:, b], gate[b])))) * weight[b]
-        total = np.bincount(gate[b], weight[b], GATES) + 50
-        for k in range(len(weights[0])):
-            weights[:, k] += RATE * 8 * np.bincount(gate[b], error * x[k, b], GATES) / total
-
-
-def costs(weights, counts, data, offsets) -> np.ndarray:
-    """log10 probability of each word."""
-    bits, slots = bit_slots(data, offsets)
-    x, gate = inputs(counts, bits, slots)
-    z = mixed(weights, x, gate)
-    logs = -np.logaddexp(0, np.where(bits == 1, -z, z)) / np.log(10)
-    return np.add.reduceat(logs, offsets[:-1] * 8) if len(offsets) > 1 else np.zeros(0)
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,73 +60,133 @@ def count_words(docs: DataFrame, learned: str) -> DataFrame:
     return pieces.groupBy("key").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
 
 
-def _chunks(counts: np.ndarray, size: int = 1 << 15) -> Iterator[pa.RecordBatch]:
-    for k in range(0, counts.shape[1], size):
-        part = counts[:, k:k + size]
-        if part.any():
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([zlib.compress(part.tobytes(), 1)])],
-                                             ["place", "counts"])
+def word_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of binary words end to end, each followed by a space as end mark, and their offsets."""
+    n = len(column)
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + n + 1].astype(np.int64)
+    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    ends = offsets - offsets[0]
+    out = np.full(len(data) + n, 32, np.uint8)
+    out[np.arange(len(data)) + np.repeat(np.arange(n), np.diff(ends))] = data
+    return out, ends + np.arange(n + 1)
+
+
+def byte_contexts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Hashed context of every byte, for each order and for the whole word so far."""
+    n = len(data)
+    start = np.repeat(offsets[:-1], np.diff(offsets))
+    at = np.arange(n) - start
+    contexts = []
+    for order in ORDERS:
+        value = np.zeros(n, np.uint64)
+        for back in range(1, order + 1):
+            value[back:] = np.where(at[back:] >= back, value[back:] * U(257) + data[:-back] + U(1), value[back:])
+        contexts.append(mix(value + U(order << 56)))
+    codes = mix((data.astype(np.uint64) << U(32)) + at.astype(np.uint64) + U(3))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes)))
+    return [*contexts, mix(total[:-1] - total[start] + U(1))]
+
+
+def _next(contexts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Key of a byte after its context."""
+    return mix(contexts * U(0x9FB21C651E98DF25) + data + U(1))
+
 
+def _spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes after their contexts of each order, with the number of known words that have them."""
+    for batch in batches:
+        for a in range(0, len(batch), 50_000):
+            part = batch[a:a + 50_000]
+            data, offsets = word_arrays(part.column(0))
+            known = np.repeat(part.column(1).to_numpy() > 0, np.diff(offsets))
+            shorter = data.astype(np.uint64)
+            for order, context in enumerate(byte_contexts(data, offsets)):
+                key, at, kind = np.unique(_next(context, data), return_index=True, return_inverse=True)
+                n = np.bincount(kind, known, len(key)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(key), order, np.int32)), _signed(key), _signed(context[at]), _signed(shorter[at]), pa.array(n)],
+                    ["level", "key", "context", "shorter", "n"])
+                shorter = _next(context, data)
+
+
+def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key of each byte of each word after the whole word so far."""
+    for batch in batches:
+        for a in range(0, len(batch), 50_000):
+            part = batch[a:a + 50_000]
+            data, offsets = word_arrays(part.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(part.column(0).to_numpy(), np.diff(offsets))), _signed(_next(byte_contexts(data, offsets)[-1], data))],
+                ["word", "key"])
 
-def train(vocabulary: DataFrame, frequent: list):
-    """(broadcast counts, weights) of the predictors, learned from a table of word counts.
 
-    Both have a fixed size whatever the corpus; frequent: the most frequent (word, n).
+def _raised(n: Column | str, weight: float) -> Column:
+    """Factor by which n occurrences after a context raise the shorter context's prediction."""
+    n = F.expr(n) if isinstance(n, str) else n
+    return F.when(n > 0, F.pow(PRIOR + n * F.exp(-F.col("low")), F.lit(weight))).otherwise(PRIOR ** weight)
+
+
+def mix_in(rows: DataFrame) -> DataFrame:
+    """Adds `cost`, the natural logarithm of the mixed prediction, to (context, n, low, ...).
+
+    There is one row for each outcome after a context; n: its training count; low: logarithm
+    of the shorter context's prediction.  Outcomes without a row share what is left.
     """
-    sc = vocabulary.sparkSession.sparkContext
-    known = vocabulary.where("n > 0").select("word", "n")
-
-    def count(batches):
-        counts = np.zeros((2, STARTS[-1]))
-        for batch in batches:
-            for at in range(0, len(batch), 20_000):
-                part = batch[at:at + 20_000]
-                add_words(counts, *word_arrays(part.column(0)), part.column(1).to_numpy(), False)
-        yield from _chunks(counts)
-
-    def merge(batches):
-        total = {}
-        for batch in batches:
-            for place, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[place] = total.get(place, 0) + np.frombuffer(zlib.decompress(packed))
-        for place, counts in total.items():
-            yield from (pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), pa.array([zlib.compress(counts.tobytes(), 1)])],
-                                                   ["place", "counts"]),)
-
-    counts = np.zeros((2, STARTS[-1] + (1 << WORD_BITS)))
-    schema = "place int, counts binary"
-    for row in known.mapInArrow(count, schema).repartition(16, "place").mapInArrow(merge, schema).toLocalIterator():
-        part = np.frombuffer(zlib.decompress(row.counts)).reshape(2, -1)
-        counts[:, row.place:row.place + part.shape[1]] = part
-    if frequent:
-        top = frequent[:REMEMBERED]
-        for at in range(0, len(top), 20_000):
-            some = top[at:at + 20_000]
-            add_words(counts, *word_arrays(pa.array([bytes(r.word) for r in some], pa.binary())),
-                      np.array([r.n for r in some]), True)
-    counts = counts.astype(np.float32)
-    shared = sc.broadcast(counts)
-
-    def fit(batches):
-        weights, mass = np.full((GATES, len(ORDERS) + 2), 0.3), 0
-        for batch in batches:
-            for at in range(0, len(batch), 20_000):
-                part = batch[at:at + 20_000]
-                learn(weights, shared.value, *word_arrays(part.column(0)), part.column(1).to_numpy())
-                mass += len(part)
-        if mass:
-            yield pa.RecordBatch.from_arrays([pa.array([mass]), pa.array([weights.reshape(-1)], pa.list_(pa.float64()))],
-                                             ["mass", "weights"])
-
-    fitted = (known.mapInArrow(fit, "mass long, weights array<double>")
-              .selectExpr("mass", "posexplode(weights) as (place, weight)").groupBy("place")
-              .agg((F.sum(F.col("mass") * F.col("weight")) / F.sum("mass")).alias("weight")).orderBy("place").collect())
-    weights = np.array([r.weight for r in fitted] or [0.3] * (GATES * (len(ORDERS) + 2))).reshape(GATES, -1)
-    return shared, weights
+    chance, tries = F.exp("low"), range(len(MIX_WEIGHTS))
+    sums = rows.where("n > 0").groupBy("context").agg(
+        F.sum("n").alias("seen"), F.sum(chance).alias("listed"), F.sum(F.col("n") * F.log(PRIOR + (F.col("n") - 1) * F.exp(-F.col("low")))).alias("gain"),
+        *[F.sum(chance * _raised("n", w)).alias(f"z{k}") for k, w in enumerate(MIX_WEIGHTS)],
+        *[F.sum(F.col("n") * chance * (_raised("n", w) - _raised("n - 1", w))).alias(f"own{k}") for k, w in enumerate(MIX_WEIGHTS)])
+    left = F.greatest(1 - F.col("listed"), F.lit(0.0))
+    gate = F.least(F.floor(F.log2("seen")), F.lit(GATES - 1)).cast("int")
+    sums = Staging(rows.sparkSession, "contexts").write(sums.select(
+        "context", "seen", "gain", gate.alias("gate"), *[(F.col(f"z{k}") + left * PRIOR ** w).alias(f"z{k}") for k, w in enumerate(MIX_WEIGHTS)],
+        *[f"own{k}" for k in tries]))
+    fits = sums.groupBy("gate").agg(*[
+        F.sum(w * F.col("gain") - F.col("seen") * F.log(F.greatest(F.col(f"z{k}") - F.col(f"own{k}") / F.col("seen"), F.lit(1e-300)))).alias(f"f{k}")
+        for k, w in enumerate(MIX_WEIGHTS)]).collect()
+    best = {r.gate: max(tries, key=lambda k: r[f"f{k}"]) for r in fits}
+    raised, scale = F.lit(None).cast("double"), F.lit(None).cast("double")
+    for k, w in enumerate(MIX_WEIGHTS):
+        chosen = F.col("gate").isin([g for g, b in best.items() if b == k])
+        raised, scale = F.when(chosen, F.log(_raised("n", w))).otherwise(raised), F.when(chosen, F.log(f"z{k}")).otherwise(scale)
+    sums = sums.select("context", "gate", scale.alias("scale"))
+    return (rows.join(sums, "context", "left")
+            .withColumn("cost", F.col("low") + F.coalesce(raised - F.col("scale"), F.lit(0.0))).drop("gate", "scale"))
+
+
+def spell(vocabulary: DataFrame, staging: Staging) -> DataFrame:
+    """(key, spelled): natural logarithm of the chance that a new word is spelled like this one."""
+    counted = staging.write(
+        vocabulary.select("word", "n").mapInArrow(_spelling, "level int, key long, context long, shorter long, n long")
+        .groupBy("level", "key").agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"), F.sum("n").alias("n")))
+    costs = None
+    for level in range(len(ORDERS) + 1):
+        rows = counted.where(F.col("level") == level)
+        rows = (rows.withColumn("low", F.lit(float(-np.log(256)))) if costs is None else
+                rows.join(costs.select(F.col("key").alias("shorter"), F.col("cost").alias("low")), "shorter"))
+        costs = staging.write(mix_in(rows.select("key", "context", "n", "low")).select("key", "cost"))
+    letters = vocabulary.select("key", "word").mapInArrow(_spelled, "word long, key long")
+    return letters.join(costs, "key").groupBy(F.col("word").alias("key")).agg(F.sum("cost").alias("spelled"))
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word and end of each document with the word before it."""
+    for batch in batches:
+        for first, end, data, offsets in slices(batch.column(2), 4 << 20):
+            _, _, rows, hashes = words(data, offsets)
+            stops = np.cumsum(np.bincount(rows, minlength=end - first) + 1) - 1
+            symbols = np.full(len(hashes) + end - first, END)
+            symbols[np.arange(len(hashes)) + rows] = hashes
+            before = np.concatenate(([START], symbols[:-1]))
+            before[stops[:-1] + 1] = START
+            at = pa.array(np.repeat(np.arange(first, end), np.diff(stops, prepend=-1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), _signed(before), _signed(symbols)],
+                                             ["doc_id", "held_out", "context", "key"])
 
 
 def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 7 = 2") -> DataFrame:
-    """Log-probability of every document under the mixed predictors and under smoothed word counts.
+    """Log-probability of every document under the mixed predictions and under smoothed word counts.
 
     Tokens are words `[^\\x20\\x09-\\x0D]+` with A-Z lower-cased, then one end.  Words are
     counted in documents for which `held_out` is false (or null).  A null or empty
@@ -219,80 +194,29 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as strin
     train_tokens, base_score, score and bits_per_byte.
     """
     spark, staging = docs.sparkSession, Staging(docs.sparkSession, "scoring")
-    docs = docs.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
+    docs = docs.select("doc_id", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), "text")
     vocabulary = staging.write(count_words(docs, "not held_out"))
     ends = docs.where("not held_out").count()
     total, kinds, once = vocabulary.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     new_word = max(once, 1) / max(total, 2)
-    n_words = max(total, 1)
+    end = (ends + 1) / (total + ends + 2)
+    share = F.when(F.col("n") > 0, F.log((1 - new_word) * F.col("n") / max(total, 1) + new_word * F.exp("spelled"))).otherwise(
+        F.col("spelled") + float(np.log(new_word)))
+    last = spark.range(1).select(F.lit(int(END.view(np.int64))).alias("key"), F.lit(ends).cast("long").alias("times"), F.lit(float(np.log(end))).alias("low"))
+    single = staging.write(vocabulary.select("key", "n").join(spell(vocabulary, staging), "key")
+                           .select("key", F.col("n").alias("times"), (share + float(np.log(1 - end))).alias("low")).union(last))
     total, kinds = total + ends, kinds + (ends > 0)
-    frequent = vocabulary.where("n > 0").orderBy(F.desc("n"), "key").limit(FREQUENT).collect()
-    counters, weights = train(vocabulary, frequent)
-
-    def cost(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 20_000):
-                part = batch[at:at + 20_000]
-                spelled = 10 ** costs(weights, counters.value, *word_arrays(part.column(1)))
-                share = part.column(2).to_numpy() / n_words
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(np.log10((1 - new_word) * share + new_word * spelled + 1e-300))],
-                    ["key", "n", "cost"])
-
-    priced = staging.write(vocabulary.mapInArrow(cost, "key long, n long, cost double"))
-    floor = frequent[-1].n if len(frequent) == FREQUENT else 0
-    held = priced.where(f"n > {floor}").collect()  # fewer than FREQUENT rows
-    keys = np.array([r.key for r in held], np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    table = spark.sparkContext.broadcast((keys[order], np.array([r.n for r in held], np.float64)[order],
-                                          np.array([r.cost for r in held])[order]))
-
-    def base(n):
-        return np.log10((n + 1) / (total + kinds + 1))
-
-    end_cost = float(np.log10((ends + 1) / (total + 2)))
-    more_cost = float(np.log10(max(total - ends + 1, 1) / (total + 2)))
-
-    def tokens(batches):
-        known, times, prices = table.value
-        for batch in batches:
-            for first, end, data, offsets in slices(batch.column(1)):
-                n = end - first
-                _, _, rows, hashes = words(data, offsets)
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                r, k = rows[hit], at[hit]
-                count = np.bincount(rows, minlength=n)
-                done = [np.bincount(r, minlength=n).astype(np.int64) + (ends > 0),
-                        np.bincount(r, base(times[k]) if len(k) else None, n) + base(ends),
-                        np.bincount(r, prices[k] if len(k) else None, n) + count * more_cost + end_cost]
-                ids = batch.column(0)[first:end]
-                sizes = pa.array(np.diff(offsets))
-                nothing = pa.nulls(n, pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, batch.column(2)[first:end], nothing, pa.array(count + 1), sizes,
-                                                  *map(pa.array, done)], names)
-                rest = np.stack((rows[~hit].astype(np.uint64), hashes[~hit]))
-                m = rest.shape[1]
-                if m:
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(rest[0].astype(np.int64))), pa.nulls(m, pa.bool_()), pa.array(rest[1].view(np.int64)),
-                         pa.array(np.zeros(m, np.int64)), pa.array(np.zeros(m, np.int64)), pa.array(np.zeros(m, np.int64)),
-                         pa.array(np.zeros(m)), pa.array(np.zeros(m))], names)
-
-    names = ["doc_id", "held_out", "key", "n_tokens", "n_bytes", "n_known", "base_score", "score"]
-    parts = docs.select("doc_id", "text", "held_out").mapInArrow(
-        tokens, "doc_id long, held_out boolean, key long, n_tokens long, n_bytes long, n_known long, base_score double, score double")
-    rare = priced.where(f"n <= {floor}").select("key", "n", "cost")
-    # Rows that already hold a document's sums have no key and find no word.
-    joined = parts.join(rare, "key", "left")
-    word = F.col("n").isNotNull()
-    return (joined.groupBy("doc_id").agg(
-        F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("n") > 0, 1).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base_score") + F.when(word, F.log10((F.col("n") + 1) / F.lit(float(total + kinds + 1)))).otherwise(0.0)).alias("base_score"),
-        F.sum(F.col("score") + F.coalesce("cost", F.lit(0.0))).alias("score"), F.sum("n_bytes").alias("n_bytes"))
-        .withColumn("bits_per_byte", -F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).drop("n_bytes"))
+
+    tokens = docs.mapInArrow(_pairs, "doc_id long, held_out boolean, context long, key long")
+    priced = single.withColumnRenamed("low", "cost")
+    scores = (tokens.select("doc_id", "key").join(priced, "key").groupBy("doc_id").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("times") > 0).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum(F.log10((F.col("times") + 1) / F.lit(float(total + kinds + 1)))).alias("base_score"),
+        (F.sum("cost") / float(np.log(10))).alias("score")))
+    sizes = docs.groupBy("doc_id").agg(F.max("held_out").alias("held_out"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("n_bytes"))
+    return (sizes.withColumnRenamed("doc_id", "id").join(scores, F.col("id").eqNullSafe(F.col("doc_id")))
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                    (-F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte")))
 
 
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Language-model scores by mixing what nested contexts predict.
 
 A text is a sequence of words and an end.  The next word is predicted from its share of
-the corpus, which leaves
+the corpus and from the words that followed the preceding word.  A word's share leaves
 room for new words, which are spelled byte by byte from the last 1, 2, 3 and 5 bytes
 and from the whole word so far.
 
@@ -208,8 +208,11 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as strin
     total, kinds = total + ends, kinds + (ends > 0)
 
     tokens = docs.mapInArrow(_pairs, "doc_id long, held_out boolean, context long, key long")
-    priced = single.withColumnRenamed("low", "cost")
-    scores = (tokens.select("doc_id", "key").join(priced, "key").groupBy("doc_id").agg(
+    pairs = tokens.groupBy("context", "key").agg(F.count_if(~F.col("held_out")).alias("n"))
+    priced = mix_in(staging.write(pairs.join(single, "key")))
+    priced = staging.write(priced.select(F.xxhash64("context", "key").alias("pair"), "times", "cost"))
+
+    scores = (tokens.select("doc_id", F.xxhash64("context", "key").alias("pair")).join(priced, "pair").groupBy("doc_id").agg(
         F.count("*").alias("n_tokens"), F.count_if(F.col("times") > 0).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.sum(F.log10((F.col("times") + 1) / F.lit(float(total + kinds + 1)))).alias("base_score"),
         (F.sum("cost") / float(np.log(10))).alias("score")))

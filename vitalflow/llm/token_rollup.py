@@ -45,13 +45,13 @@ class TokenLedger:
         return self.spark.read.schema(ENTRY).option("basePath", self.folder).parquet(*paths)
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
-        """Folds in changes (op, doc_id, source, lang, version, tokens); False if `batch` was committed before.
+        """Folds in changes (op, doc_id, source, lang, version, tokens, seq); False if `batch` was committed before.
 
         op is insert, delete or revise.  Whatever the ledger holds of a changed document
         and version is taken back; inserts and revisions then add the new count.  So an
         insert of a known document replaces it and a delete of an unknown one does
-        nothing.  Of several changes to one document and version the one with most
-        tokens counts, a delete before none.  A null doc_id cannot be changed later: each
+        nothing.  Of several changes to one document and version the last one by seq
+        counts, an ascending number or time.  A null doc_id cannot be changed later: each
         such insert is simply added.
         """
         if not re.fullmatch(r"[\w.-]+", batch):
@@ -61,7 +61,7 @@ class TokenLedger:
         changes = Staging(self.spark, "changes").write(changes)  # read three times, counted once
         named = changes.where("doc_id is not null")
         latest = named.groupBy("doc_id", "version").agg(
-            F.max(F.struct((F.col("op") != "delete").alias("stays"), "tokens", "source", "lang")).alias("c"))
+            F.max(F.struct("seq", (F.col("op") != "delete").alias("stays"), "tokens", "source", "lang")).alias("c"))
         added = (latest.where("c.stays").select("doc_id", "c.source", "c.lang", "version", "c.tokens")
                  .union(changes.where("doc_id is null and op != 'delete'").select("doc_id", "source", "lang", "version", "tokens"))
                  .selectExpr("doc_id", "source", "lang", "version", "1L documents", "coalesce(tokens, 0L) tokens"))
@@ -78,11 +78,12 @@ class TokenLedger:
                 .where("documents != 0 or tokens != 0"))
 
 
-def token_changes(docs: DataFrame, vocabulary: Vocabulary, version: str, op: Column | str = "insert") -> DataFrame:
+def token_changes(docs: DataFrame, vocabulary: Vocabulary, version: str, op: Column | str = "insert", seq: int = 0) -> DataFrame:
     """Changes that carry the token count of each document; a null or empty text has 0 tokens."""
     counted = encode(docs.select("doc_id", "source", "lang", "text"), vocabulary)
     return counted.select((F.lit(op) if isinstance(op, str) else op).alias("op"), "row.doc_id", "row.source", "row.lang",
-                          F.lit(version).alias("version"), (F.octet_length("ids") / 4).cast("long").alias("tokens"))
+                          F.lit(version).alias("version"), (F.octet_length("ids") / 4).cast("long").alias("tokens"),
+                          F.lit(seq).cast("long").alias("seq"))
 
 
 def corpus_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -2,25 +2,25 @@
 
 A ledger holds signed entries: an added document counts +1 document and +n tokens, a
 removed one the same with minus signs, a revised one both.  Totals are plain sums of
-entries, so a batch of changes is folded in without reading any other text.  A batch is
-committed under its name in one rename-free step: its folder counts once its success
-mark is there, and committing a name again changes nothing.
+entries, so a batch of changes is folded in without reading any other text.  Each batch
+also keeps the sums of its entries, and totals add up only those.  A batch is committed
+under its name in one rename-free step: it counts once the success mark of its sums,
+written last, is there, and committing a name again changes nothing.
 """
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm.byte_bpe import Vocabulary, encode, read_ranks
-from vitalflow.llm.staging import Staging, read_table
-from vitalflow.session import new_run_dir
+from vitalflow.llm.byte_bpe import Vocabulary, encode
+from vitalflow.llm.staging import Staging
 
 KEYS = ("source", "lang", "version")
 ENTRY = "doc_id long, source string, lang string, version string, documents long, tokens long, batch string"
+SUMS = "source string, lang string, version string, documents long, tokens long, batch string"
 
 
 class TokenLedger:
@@ -30,19 +30,22 @@ class TokenLedger:
         self.spark, self.folder = spark, folder
 
     def _done(self, batch: str) -> bool:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/batch={batch}/_SUCCESS")
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/sums/batch={batch}/_SUCCESS")
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-    def entries(self) -> DataFrame:
-        """All entries of committed batches."""
+    def _committed(self, kind: str, schema: str) -> DataFrame:
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/sums")
         store = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         names = [s.getPath().getName()[6:] for s in store.listStatus(root)] if store.exists(root) else []
-        paths = [f"{self.folder}/batch={n}" for n in names if self._done(n)]
+        paths = [f"{self.folder}/{kind}/batch={n}" for n in names if self._done(n)]
         if not paths:
-            return self.spark.createDataFrame([], ENTRY)
-        return self.spark.read.schema(ENTRY).option("basePath", self.folder).parquet(*paths)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}").parquet(*paths)
+
+    def entries(self) -> DataFrame:
+        """All entries of committed batches."""
+        return self._committed("entries", ENTRY)
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Folds in changes (op, doc_id, source, lang, version, tokens, seq); False if `batch` was committed before.
@@ -69,12 +72,15 @@ class TokenLedger:
                 .where("version <=> v").groupBy("doc_id", *KEYS)
                 .agg((-F.sum("documents")).alias("documents"), (-F.sum("tokens")).alias("tokens"))
                 .where("documents != 0 or tokens != 0"))
-        added.unionByName(held).write.mode("overwrite").parquet(f"{self.folder}/batch={batch}")
+        entries = f"{self.folder}/entries/batch={batch}"
+        added.unionByName(held).write.mode("overwrite").parquet(entries)
+        (self.spark.read.schema(ENTRY).parquet(entries).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+         .write.mode("overwrite").parquet(f"{self.folder}/sums/batch={batch}"))
         return True
 
     def totals(self) -> DataFrame:
         """(source, lang, version, documents, tokens) as of the last commit."""
-        return (self.entries().groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        return (self._committed("sums", SUMS).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .where("documents != 0 or tokens != 0"))
 
 
@@ -84,12 +90,3 @@ def token_changes(docs: DataFrame, vocabulary: Vocabulary, version: str, op: Col
     return counted.select((F.lit(op) if isinstance(op, str) else op).alias("op"), "row.doc_id", "row.source", "row.lang",
                           F.lit(version).alias("version"), (F.octet_length("ids") / 4).cast("long").alias("tokens"),
                           F.lit(seq).cast("long").alias("seq"))
-
-
-def corpus_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Token totals of the corpus, committed to a new ledger as its first batch."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    version = os.path.splitext(os.path.basename(path))[0]
-    ledger = TokenLedger(spark, new_run_dir(spark, "ledger"))
-    ledger.commit("first", token_changes(read_table(spark, data_dir, "documents"), Vocabulary(read_ranks(path)), version))
-    return ledger.totals()

@@ -12,7 +12,7 @@ thin `(spark, data_dir)` job over the corpus tables:
   suffix_dedup     long byte strings that occur more than once
   arc_convert      legacy web archives to WARC
   byte_bpe         byte-level BPE encoding and decoding
-  context_mixing   text scoring by mixed bit predictors
+  context_mixing   text scoring by mixed predictions of nested contexts
 
 Nothing else in the library imports this package.
 """

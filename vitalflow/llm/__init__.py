@@ -13,6 +13,9 @@ thin `(spark, data_dir)` job over the corpus tables:
   arc_convert      legacy web archives to WARC
   byte_bpe         byte-level BPE encoding and decoding
   context_mixing   text scoring by mixed predictions of nested contexts
+  language_id      language of each text, by naive Bayes over character n-grams
+  phrase_mining    word sequences that occur together more often than by chance
+  prefix_trie      shared beginnings of conversations, with totals of everything below
 
 Nothing else in the library imports this package.
 """

@@ -6,9 +6,16 @@ functions, which run inside the JVM without re-parsing text per field.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 NUMBER_TYPES_RE = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """An object with a repeated key parses to its last value, as in a jsonb column, instead of failing."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def var_at(v: str, path: str) -> str:
     """SQL: the JSON value at a path (SQL NULL when the path is absent)."""
     return f"try_variant_get({v}, '{path}')"

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.functions.jsonpaths import NUMBER_TYPES_RE, json_depth_sql, text_at, var_at
-from vitalflow.functions.numeric import (DECIMAL, divide_round4, finite_decimal_text,
+from vitalflow.functions.jsonpaths import (NUMBER_TYPES_RE, json_depth_sql, keep_last_of_repeated_keys, text_at,
+                                           var_at)
+from vitalflow.functions.numeric import (DECIMAL, divide_round4, exact_mean4, finite_decimal_text,
                                          plain_decimal_text)
 from vitalflow.functions.timeutil import (BUSINESS_ZONE, parse_instant_sql, strict_date_sql)
 
@@ -23,31 +24,43 @@ CANONICAL_EVENT_COLUMNS = ["health_event_id", "raw_id", "external_id", "account_
                            "ingested_at", "data_json"]
 
 
-def canonical_events(raw: DataFrame, source_id: str = HEALTH_SOURCE) -> DataFrame:
-    """One typed row per stored snapshot of the health source.
+# Kept with stored events: what later layers need beside the canonical columns.
+STORED_EVENT_COLUMNS = [*CANONICAL_EVENT_COLUMNS, "payload_hash", "activity_texts"]
+
+EVENT_FIELDS = "account_ref string, metric_type string, metric_date string, timezone string, fetched_at string, api_method string"
+# Fields of an activity that are text as written, so that a number keeps its written form.
+ACTIVITY_TEXTS = ("activityId string, activity_id string, summaryId string, id string, activityType string, lapCount string, "
+                  "routeId string, gearId string, sportSubType string, activityName string, name string, deviceName string, "
+                  "sourceDeviceName string, courseId string")
+_LISTS = "struct<value: array<string>, activities: array<string>, activityList: array<string>>"
+ACTIVITY_TEXTS_SQL = (
+    "CASE WHEN metric_type = 'activities' THEN transform(coalesce("
+    "from_json(payload_json, 'data array<string>').data, "
+    + ", ".join(f"from_json(payload_json, 'data {_LISTS}').data.{key}" for key in ("value", "activities", "activityList"))
+    + f"), x -> from_json(x, '{ACTIVITY_TEXTS}')) END")
 
-    Output has the canonical event columns plus `data`, the parsed payload data
-    as a VARIANT ('{}' when the key is absent, JSON null kept as JSON null).
-    """
-    parsed = (raw.where(F.col("source_id") == source_id)
-              .select("raw_id", "external_id", "occurred_at", "ingested_at", "payload_hash", "payload_json",
-                      F.expr("try_parse_json(payload_json)").alias("_p")))
-    p = "_p"
 
-    def field(name: str) -> str:
-        return f"get_json_object(payload_json, '$.{name}')"
+def canonical_events(raw: DataFrame, source_id: str | None = HEALTH_SOURCE) -> DataFrame:
+    """One typed row per stored snapshot of a source, or of all sources if `source_id` is None.
 
+    Output has the canonical event columns plus source_id, payload_hash, `data`, the parsed
+    payload data as a VARIANT ('{}' when the key is absent, JSON null kept as JSON null), and
+    `activity_texts`, the fields of listed activities as written.  A payload that is no
+    readable JSON has null `data`, unlike one without data.  Of a repeated key the last
+    value counts.
+    """
+    keep_last_of_repeated_keys(raw.sparkSession)
+    rows = raw if source_id is None else raw.where(F.col("source_id") == source_id)
+    parsed = rows.select("raw_id", "source_id", "external_id", "occurred_at", "ingested_at", "payload_hash", "payload_json",
+                         F.expr("try_parse_json(payload_json)").alias("_p"), F.from_json("payload_json", EVENT_FIELDS).alias("_f"))
     return parsed.select(
-        F.col("raw_id").alias("health_event_id"), "raw_id", "external_id",
-        F.expr(field("account_ref")).alias("account_ref"),
-        F.expr(field("metric_type")).alias("metric_type"),
-        F.expr(strict_date_sql(field("metric_date"))).alias("metric_date"),
-        F.expr(f"coalesce(nullif({field('timezone')}, ''), '{BUSINESS_ZONE}')").alias("timezone"),
-        F.expr(parse_instant_sql(field("fetched_at"))).alias("fetched_at"),
-        F.expr(field("api_method")).alias("api_method"),
-        "occurred_at", "ingested_at", "payload_hash",
-        F.expr(f"coalesce({var_at(p, '$.data')}, parse_json('{{}}'))").alias("data"),
-    ).withColumn("data_json", F.expr("to_json(data)"))
+        F.col("raw_id").alias("health_event_id"), "raw_id", "source_id", "external_id", "_f.account_ref", "_f.metric_type",
+        F.expr(strict_date_sql("_f.metric_date")).alias("metric_date"),
+        F.expr(f"coalesce(nullif(_f.timezone, ''), '{BUSINESS_ZONE}')").alias("timezone"),
+        F.expr(parse_instant_sql("_f.fetched_at")).alias("fetched_at"),
+        "_f.api_method", "occurred_at", "ingested_at", "payload_hash", "payload_json",
+        F.expr(f"coalesce({var_at('_p', '$.data')}, CASE WHEN _p IS NOT NULL THEN parse_json('{{}}') END)").alias("data"),
+    ).withColumn("activity_texts", F.expr(ACTIVITY_TEXTS_SQL)).withColumn("data_json", F.expr("to_json(data)")).drop("payload_json")
 
 
 def events_from_table(canonical: DataFrame) -> DataFrame:
@@ -55,7 +68,8 @@ def events_from_table(canonical: DataFrame) -> DataFrame:
 
     Filters on the returned frame should use the plain columns only; see metric_rows.
     """
-    return canonical.withColumn("data", F.expr("coalesce(try_parse_json(data_json), parse_json('{}'))"))
+    keep_last_of_repeated_keys(canonical.sparkSession)
+    return canonical.withColumn("data", F.expr("try_parse_json(data_json)"))
 
 
 # The six headline metrics: (name, unit, source path label, alternative JSON paths in
@@ -126,6 +140,23 @@ def special_metrics(events: DataFrame) -> DataFrame:
                     "value_source_path"))
 
 
+def merge_sources(events: DataFrame) -> DataFrame:
+    """Headline metrics of all sources per account and date: the main source wins, others fill gaps.
+
+    Means are exact, rounded once to 4 decimals.  `conflict` marks values that both have
+    and that differ.  Null accounts and dates form groups of their own.
+    """
+    found = (with_special_metrics(events.select("source_id", "account_ref", "metric_date", "data"))
+             .select("source_id", "account_ref", "metric_date", F.expr("inline(specials)"))
+             .withColumn("_main", F.expr(f"CASE WHEN source_id = '{HEALTH_SOURCE}' THEN metric_value_num END"))
+             .withColumn("_other", F.expr("CASE WHEN _main IS NULL THEN metric_value_num END")))
+    return (found.groupBy("account_ref", "metric_date", "metric_name")
+            .agg(exact_mean4("_main").alias("main_value"), exact_mean4("_other").alias("other_value"))
+            .select("account_ref", "metric_date", "metric_name", F.coalesce("main_value", "other_value").alias("metric_value"),
+                    F.expr("if(main_value IS NOT NULL, 'main', 'supplement')").alias("origin"), "main_value", "other_value",
+                    F.expr("coalesce(main_value <> other_value, false)").alias("conflict")))
+
+
 def max_payload_depth(df: DataFrame, text_col: str) -> int:
     """Largest JSON nesting depth in a text column (one aggregate job, one int result)."""
     depth = df.agg(F.max(F.expr(json_depth_sql(f"`{text_col}`"))).alias("d")).first()["d"]
@@ -328,6 +359,18 @@ def _first_text(a: str, keys: list[str]) -> str:
     return "coalesce(" + ", ".join(f"nullif({text_at(a, '$.' + k)}, '')" for k in keys) + ")"
 
 
+def _first_written(*texts: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif({t}, '')" for t in texts) + ")"
+
+
+ACTIVITY_TEXT_FIELDS = {
+    "sport_sub_type": ["get_json_object(t.activityType, '$.parentTypeId')", "t.sportSubType"],
+    "activity_name": ["t.activityName", "t.name"],
+    "device_name": ["t.deviceName", "t.sourceDeviceName"],
+    "course_id": ["t.courseId"],
+}
+
+
 def _flag(a: str, key: str) -> str:
     t = f"lower(coalesce({text_at(a, '$.' + key)}, ''))"
     return t
@@ -344,24 +387,24 @@ def activity_versions(events: DataFrame) -> DataFrame:
     """Every activity object of every activities snapshot, with its fields extracted."""
     a = "a"
     acts = (events.where(F.col("metric_type") == "activities")
-            .select("health_event_id", "account_ref", "metric_date",
-                    F.posexplode(F.expr(ACTIVITY_LIST_SQL)).alias("list_pos", "a")))
+            .select("health_event_id", "account_ref", "metric_date", "activity_texts",
+                    F.posexplode(F.expr(ACTIVITY_LIST_SQL)).alias("list_pos", "a"))
+            .where("schema_of_variant(a) LIKE 'OBJECT%'").withColumn("t", F.expr("get(activity_texts, list_pos)")))
     measures = [F.expr("coalesce(" + ", ".join(finite_decimal_text(text_at(a, '$.' + k)) for k in keys)
                        + ")").alias(name) for name, keys in ACTIVITY_MEASURES]
     indoor_a, indoor_b = _flag(a, "isIndoor"), _flag(a, "indoor")
     return acts.select(
         "health_event_id", "account_ref", "metric_date", "list_pos",
-        F.expr(_first_text(a, ["activityId", "activity_id", "summaryId", "id"])).alias("activity_id"),
+        F.expr(_first_written("t.activityId", "t.activity_id", "t.summaryId", "t.id")).alias("activity_id"),
         F.expr(f"coalesce({_first_text(a, ['activityType.typeKey', 'activityType.typeName', 'activityType', 'typeKey', 'type'])}, 'unknown')")
         .alias("activity_type"),
         F.expr(f"CASE WHEN {indoor_a} = 'true' THEN true WHEN {indoor_a} = 'false' THEN false "
                f"WHEN {indoor_b} = 'true' THEN true WHEN {indoor_b} = 'false' THEN false END")
         .alias("is_indoor"),
         *measures,
-        F.expr(f"CASE WHEN trim({text_at(a, '$.lapCount')}) RLIKE '^[+-]?[0-9]+$' "
-               f"THEN try_cast(trim({text_at(a, '$.lapCount')}) AS int) END").alias("lap_count"),
-        F.expr(text_at(a, "$.routeId")).alias("route_id"),
-        F.expr(text_at(a, "$.gearId")).alias("gear_id"),
+        F.expr("CASE WHEN trim(t.lapCount) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim(t.lapCount) AS int) END").alias("lap_count"),
+        F.col("t.routeId").alias("route_id"), F.col("t.gearId").alias("gear_id"),
+        *[F.expr(_first_written(*texts)).alias(name) for name, texts in ACTIVITY_TEXT_FIELDS.items()],
         F.expr(text_at(a, "$.startTimeGMT")).alias("start_time_gmt"),
         F.expr(text_at(a, "$.startTime")).alias("start_time"),
         F.expr(text_at(a, "$.startTimeLocal")).alias("start_time_local"),
@@ -371,7 +414,7 @@ def activity_versions(events: DataFrame) -> DataFrame:
 
 ACTIVITY_COLUMNS = ["activity_event_id", "account_ref", "activity_id", "health_event_id", "metric_date", "list_pos",
                     "activity_type", "is_indoor", *MEASURE_COLUMNS, "lap_count", "route_id", "gear_id",
-                    "start_time_gmt", "start_time", "start_time_local", "activity_json"]
+                    *ACTIVITY_TEXT_FIELDS, "start_time_gmt", "start_time", "start_time_local", "activity_json"]
 
 
 def latest_activities(versions: DataFrame) -> DataFrame:

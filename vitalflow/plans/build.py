@@ -48,27 +48,22 @@ REQUIRED = {"canonical_event": ["health_event_id", "raw_id", "occurred_at", "ing
 QUALITY_FLAGS = ["ok", "no_data", "parse_failed", "not_supported"]
 
 
-def _date_clustered(df: DataFrame, date_col: str) -> DataFrame:
-    """Range-cluster on (date, account): satisfies the aggregate's grouping and writes few files per date."""
-    return df.repartitionByRange(date_col, "account_ref")
-
-
 def _layer_plan(name: str, raw: DataFrame, t: dict, out_root: str) -> DataFrame:
     if name == "canonical_event":
-        return can.canonical_events(spread(raw)).select(*can.CANONICAL_EVENT_COLUMNS, "payload_hash")
+        return can.canonical_events(spread(raw)).select(*can.STORED_EVENT_COLUMNS)
     if name == "canonical_metric_daily":
         events = can.events_from_table(t["canonical_event"])
         return can.metric_rows(events, None, os.path.join(out_root, "_stage_metric_rows"))
     if name == "canonical_activity":
         return can.latest_activities(can.activity_versions(can.events_from_table(t["canonical_event"])))
     if name == "metric_daily_fact":
-        return dom.metric_daily_fact(_date_clustered(t["canonical_metric_daily"], "metric_date"))
+        return dom.metric_daily_fact(t["canonical_metric_daily"])
     if name == "activity_fact":
         return dom.activity_fact(t["canonical_activity"])
     if name == "mart_metric_summary":
-        return mart.metric_summary(_date_clustered(t["metric_daily_fact"], "metric_date"))
+        return mart.metric_summary(t["metric_daily_fact"])
     if name == "mart_daily_overview":
-        return mart.daily_overview(_date_clustered(t["mart_metric_summary"], "stat_date"))
+        return mart.daily_overview(t["mart_metric_summary"])
     if name == "mart_activity_topic":
         return mart.activity_topic(t["activity_fact"])
     raise KeyError(name)

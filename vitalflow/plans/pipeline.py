@@ -78,14 +78,9 @@ class LayerBuilder:
         return self._memo("activity_facts", lambda: dom.activity_fact(self.activities()))
 
     def metric_fact(self) -> DataFrame:
-        # One range shuffle on (metric_date, account_ref) serves the fact, the summary and
-        # the overview aggregates (each groups by a superset of those keys), and gives every
-        # task a contiguous date range, so date-partitioned writes make few files per date.
-        # A heavy account is split across tasks by date; a heavy date by account.
-        def build():
-            rows = self.metric_rows().repartitionByRange("metric_date", "account_ref")
-            return dom.metric_daily_fact(rows)
-        return self._memo("fact", build)
+        # Rows are summed within each task first; the summary and overview reuse the
+        # partitioning of the fact where their keys allow it.
+        return self._memo("fact", lambda: dom.metric_daily_fact(self.metric_rows()))
 
     def summary(self) -> DataFrame:
         return self._memo("summary", lambda: mart.metric_summary(self.metric_fact()))
@@ -148,6 +143,16 @@ def activity_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _builder(spark, data_dir).activities().select("account_ref", "activity_id", *can.MEASURE_COLUMNS)
 
 
+def activity_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sub type, name, device and course of each canonical activity, as its kept version has them."""
+    return _builder(spark, data_dir).activities().select("account_ref", "activity_id", *can.ACTIVITY_TEXT_FIELDS)
+
+
+def source_priority_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six headline metrics per account and date over all sources; the main source wins."""
+    return can.merge_sources(can.canonical_events(spread(read_table(spark, data_dir, "raw_event")), None))
+
+
 def activity_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity fact with start time and local activity date; written partitioned by activity_date."""
     b = _builder(spark, data_dir)

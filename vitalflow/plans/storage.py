@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 mode: str = "overwrite", dynamic: bool = False) -> DataFrame:
-    """Write `df` to `path` and return the written table read back with the same schema."""
+    """Write `df` to `path` and return the written table read back with the same schema.
+
+    Partitioned tables get a few files per partition: rows are first gathered by partition,
+    where adaptive execution joins small ones and splits large ones by size.
+    """
     columns, schema = df.columns, df.schema
-    writer = df.write.mode(mode)
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if dynamic:
@@ -25,7 +29,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
 
 def replace_dates(df: DataFrame, path: str, date_column: str, dates: list) -> None:
     """Replace the partitions of `dates` by the rows of `df`; a date without rows ends up empty."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_column).parquet(path)
+    df.hint("rebalance", date_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_column).parquet(path)
     filled = {r[0] for r in df.select(date_column).distinct().collect()}  # bounded by the calendar
     for date in set(dates) - filled:
         name = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()

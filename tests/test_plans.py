@@ -22,12 +22,18 @@ def test_flatten_chain_has_no_exchange(spark, small_dir):
     assert "Exchange" not in plan and plan.count("Generate") >= 6
 
 
-def test_fact_summary_overview_share_one_exchange(spark, small_dir):
+def test_metric_rows_take_one_scan_and_one_explode_chain(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_event")
+    plan = _plan(can.expanded_rows(can.canonical_events(raw), 6))
+    assert plan.count("FileScan") == 1 and plan.count("variant_explode") == 6
+    assert "Exchange" not in plan and "Union" not in plan
+
+
+def test_fact_sums_within_tasks_before_its_shuffle(spark, small_dir):
     b = LayerBuilder(read_table(spark, small_dir, "raw_event"))
-    plan = _plan(b.overview())
-    shuffles = [line for line in plan.split("\n") if "Exchange" in line and "Broadcast" not in line]
-    range_shuffles = [line for line in shuffles if "rangepartitioning(metric_date" in line]
-    assert len(range_shuffles) == 1
+    plan = _plan(b.metric_fact())
+    above, below = plan.split("hashpartitioning(account_ref", 1)
+    assert "Aggregate" in above and "Aggregate" in below.split("Exchange")[0] and "rangepartitioning" not in plan
     b.cleanup()
 
 

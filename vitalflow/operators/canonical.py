@@ -235,38 +235,39 @@ UNIT_RULES_SQL = ("CASE WHEN contains(_lp, 'heartrate') OR contains(_lp, 'heart_
 DEFAULT_UNROLL = 8
 
 
-def _leaf_rows(leaves: DataFrame) -> DataFrame:
-    """Typed payload leaves -> canonical metric rows (name, number or short text, unit)."""
-    return (leaves.where(F.col("value_type") != "null")
-            .withColumn("metric_name", F.expr("lower(trim(BOTH '_' FROM regexp_replace(path, '[^A-Za-z0-9]+', '_')))"))
-            .withColumn("_lp", F.lower("path"))
-            .withColumn("metric_value_num", F.expr(f"coalesce(value_num, {plain_decimal_text('value_text')})"))
-            .withColumn("metric_value_text", F.expr("CASE WHEN metric_value_num IS NULL THEN nullif(value_text, '') END"))
-            .where("metric_value_num IS NOT NULL OR char_length(metric_value_text) <= 128")
-            .select("health_event_id", *METRIC_EVENT_CARRY, F.lit("leaf").alias("kind"), "metric_name",
-                    "metric_value_num", "metric_value_text", F.expr(UNIT_RULES_SQL).alias("metric_unit"),
-                    F.col("path").alias("value_source_path"), F.lit("ok").alias("quality_flag")))
+def _node_rows(nodes: DataFrame) -> DataFrame:
+    """Metric rows of expanded payload nodes, all kinds in one pass.
 
-
-def metric_rows(events: DataFrame, depth: int | None, stage_dir: str | None = None) -> DataFrame:
-    """Long canonical metric table: headline metrics, typed payload leaves, fallback rows.
-
-    One pass over the parsed payloads: each event starts a node list holding its
-    headline-metric rows, a marker row (the would-be fallback row, flagged no_data
-    or parse_failed), and, when its payload is flattened, the payload root; the
-    explode chain then expands only the root.  No filter touches a payload-derived
+    Headline metrics and markers come with their values.  A leaf gives its name, number or
+    short text and unit.  A container that is still closed becomes a `deep` row with its JSON.
+    """
+    leaf = "kind = 'leaf'"
+    typed = (nodes.withColumn("_t", F.expr("schema_of_variant(v)")).withColumn("_type", F.expr(KIND_FROM_TYPE_SQL))
+             .withColumn("_text", F.expr("CASE WHEN _type IN ('string', 'boolean') THEN try_variant_get(v, '$', 'string') END"))
+             .withColumn("_num", F.expr(f"CASE WHEN _type = 'number' THEN try_cast(try_variant_get(v, '$', 'string') AS {DECIMAL}) "
+                                        f"ELSE {plain_decimal_text('_text')} END"))
+             .withColumn("_json", F.expr("CASE WHEN _type IN ('object', 'array') THEN nullif(nullif(to_json(v), '{}'), '[]') END"))
+             .withColumn("_lp", F.lower("path")))
+    return typed.select(
+        "health_event_id", *METRIC_EVENT_CARRY, F.expr("if(_json IS NOT NULL, 'deep', kind)").alias("kind"),
+        F.expr(f"if({leaf}, lower(trim(BOTH '_' FROM regexp_replace(path, '[^A-Za-z0-9]+', '_'))), s_name)").alias("metric_name"),
+        F.expr(f"if({leaf}, _num, s_num)").alias("metric_value_num"),
+        F.expr("CASE WHEN _json IS NOT NULL THEN _json WHEN _num IS NULL THEN nullif(_text, '') END").alias("metric_value_text"),
+        F.expr(f"CASE WHEN {leaf} THEN {UNIT_RULES_SQL} WHEN kind = 'special' THEN s_unit END").alias("metric_unit"),
+        F.col("path").alias("value_source_path"),
+        F.expr("if(kind = 'marker', s_unit, 'ok')").alias("quality_flag"),
+    ).where(f"NOT {leaf} OR value_source_path <> '$' AND (metric_value_num IS NOT NULL OR char_length(metric_value_text) <= 128)")
+
+
+def expanded_rows(events: DataFrame, levels: int) -> DataFrame:
+    """Rows of every payload node down to `levels`, with a marker row for each event.
+
+    Each event starts a node list with its headline metrics, a marker (the would-be fallback
+    row, flagged no_data or parse_failed) and, when its payload is flattened, the payload's
+    root; one explode chain then expands only the root.  No filter touches a payload-derived
     column before the chain, so Catalyst never re-inlines the JSON parse into a
     pushed-down predicate.
-
-    With `stage_dir` the pass is written once; `depth` may then be None: the chain
-    unrolls DEFAULT_UNROLL levels and any container still unexpanded is staged as
-    JSON text and expanded in a follow-up pass over just those rows, so payloads
-    are scanned once and no depth limit applies.  Events that produced nothing get
-    their marker as the fallback row through one anti-join on ids.
     """
-    if depth is None and stage_dir is None:
-        raise ValueError("metric_rows needs a depth when it does not stage its output")
-    levels = depth if depth is not None else DEFAULT_UNROLL
     base = with_special_metrics(events.select("health_event_id", *METRIC_EVENT_CARRY, "data"))
     eligible = "metric_type IS NOT NULL AND metric_type <> 'activities'"
     root = ("named_struct('kind', 'leaf', 'path', '$', 'v', data, 'metric_name', CAST(NULL AS string), "
@@ -278,32 +279,23 @@ def metric_rows(events: DataFrame, depth: int | None, stage_dir: str | None = No
                "'v', CAST(NULL AS variant), 'metric_name', x.metric_name, 'metric_value_num', x.metric_value_num, "
                "'metric_unit', x.metric_unit))")
     nodes = f"concat({special}, array({marker}), CASE WHEN {eligible} THEN array({root}) ELSE array() END)"
-    keep = ["health_event_id", *METRIC_EVENT_CARRY, "kind", "s_name", "s_num", "s_unit"]
     start = (base.select("health_event_id", *METRIC_EVENT_CARRY, F.expr(f"inline_outer({nodes})"))
-             .where(F.col("kind").isNotNull())
-             .withColumnRenamed("metric_name", "s_name").withColumnRenamed("metric_value_num", "s_num")
-             .withColumnRenamed("metric_unit", "s_unit"))
-    cur = _explode_levels(start, levels, keep)
-    named = (cur.where(F.col("kind") != "leaf")
-             .select("health_event_id", *METRIC_EVENT_CARRY, "kind", F.col("s_name").alias("metric_name"),
-                     F.col("s_num").alias("metric_value_num"),
-                     F.lit(None).cast("string").alias("metric_value_text"),
-                     F.when(F.col("kind") == "special", F.col("s_unit")).alias("metric_unit"),
-                     F.col("path").alias("value_source_path"),
-                     F.when(F.col("kind") == "special", F.lit("ok")).otherwise(F.col("s_unit")).alias("quality_flag")))
-    leaf_nodes = cur.where(F.col("kind") == "leaf")
-    staged = named.unionByName(_leaf_rows(_typed_leaves(leaf_nodes, ["health_event_id", *METRIC_EVENT_CARRY])))
-    if depth is None:
-        # Containers the unrolled chain did not reach; kept as JSON text for the follow-up pass.
-        deep = (leaf_nodes.withColumn("_t", F.expr("schema_of_variant(v)"))
-                .where(F.col("_t").startswith("OBJECT") | F.col("_t").startswith("ARRAY"))
-                .withColumn("_j", F.expr("to_json(v)")).where(~F.col("_j").isin("{}", "[]"))
-                .select("health_event_id", *METRIC_EVENT_CARRY, F.lit("deep").alias("kind"),
-                        F.lit(None).cast("string").alias("metric_name"),
-                        F.lit(None).cast(DECIMAL).alias("metric_value_num"),
-                        F.col("_j").alias("metric_value_text"), F.lit(None).cast("string").alias("metric_unit"),
-                        F.col("path").alias("value_source_path"), F.lit(None).cast("string").alias("quality_flag")))
-        staged = staged.unionByName(deep)
+             .withColumnsRenamed({"metric_name": "s_name", "metric_value_num": "s_num", "metric_unit": "s_unit"}))
+    return _node_rows(_explode_levels(start, levels, ["health_event_id", *METRIC_EVENT_CARRY, "kind", "s_name", "s_num", "s_unit"]))
+
+
+def metric_rows(events: DataFrame, depth: int | None, stage_dir: str | None = None) -> DataFrame:
+    """Long canonical metric table: headline metrics, typed payload leaves, fallback rows.
+
+    With `stage_dir` the expanded rows are written once; `depth` may then be None: the chain
+    unrolls DEFAULT_UNROLL levels, and what is still closed is expanded in a follow-up pass
+    over just those containers, so payloads are scanned once and no depth limit applies.
+    Events that produced nothing get their marker as the fallback row through one
+    anti-join on ids.
+    """
+    if depth is None and stage_dir is None:
+        raise ValueError("metric_rows needs a depth when it does not stage its output")
+    staged = expanded_rows(events, DEFAULT_UNROLL if depth is None else depth)
     if stage_dir is not None:
         from vitalflow.plans.storage import write_table
         staged = write_table(staged, stage_dir)
@@ -311,13 +303,12 @@ def metric_rows(events: DataFrame, depth: int | None, stage_dir: str | None = No
     if depth is None:
         deep_rows = staged.where(F.col("kind") == "deep")
         if not deep_rows.isEmpty():
-            sub = (deep_rows.select("health_event_id", *METRIC_EVENT_CARRY,
-                                    F.col("value_source_path").alias("path"),
-                                    F.expr("parse_json(metric_value_text)").alias("v")))
-            sub_depth = max_payload_depth(deep_rows, "metric_value_text")
-            more = _typed_leaves(_explode_levels(sub, sub_depth, ["health_event_id", *METRIC_EVENT_CARRY]),
-                                 ["health_event_id", *METRIC_EVENT_CARRY])
-            produced = produced.unionByName(_leaf_rows(more))
+            none = {"s_name": "string", "s_num": DECIMAL, "s_unit": "string"}
+            sub = deep_rows.select("health_event_id", *METRIC_EVENT_CARRY, F.lit("leaf").alias("kind"),
+                                   *[F.lit(None).cast(t).alias(c) for c, t in none.items()],
+                                   F.col("value_source_path").alias("path"), F.expr("parse_json(metric_value_text)").alias("v"))
+            levels = max_payload_depth(deep_rows, "metric_value_text")
+            produced = produced.unionByName(_node_rows(_explode_levels(sub, levels, ["health_event_id", *METRIC_EVENT_CARRY, "kind", *none])))
     fallback = (staged.where(F.col("kind") == "marker")
                 .join(produced.select("health_event_id"), "health_event_id", "left_anti"))
     rows = produced.unionByName(fallback)

@@ -130,7 +130,7 @@ def _sketch(batches, size, percent):
             name = set_key(s) if len(s) else None
             if name is None or name in done:
                 continue  # copies of a set add nothing
-            if len(done) >= 1_000_000:
+            if len(done) >= 200_000:
                 done.clear()
             done.add(name)
             keys.append(sketches(s, similarity).view(np.int64))

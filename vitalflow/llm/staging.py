@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalflow.session import new_run_dir, remove_own_folder
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 class Staging:
     """Writes intermediate tables of one run to shared storage and reads them back.
 
@@ -22,7 +25,13 @@ class Staging:
         path = f"{self.root}/t{self.count}"
         self.count += 1
         schema = df.schema
-        df.write.parquet(path)
+        # Rows may be long texts or sets: what a Python worker gets at once is bounded in bytes.
+        before = self.spark.conf.get(BATCH_BYTES)
+        self.spark.conf.set(BATCH_BYTES, "16m")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(BATCH_BYTES, before)
         out = self.spark.read.schema(schema).parquet(path)
         self.paths[id(out)] = path
         out._staged_path = path

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,33 +29,43 @@ REVISIT_BYTES = 1000
 FILE_BYTES = 64 << 20
 RECORD = ("record_id string, url string, captured string, media_type string, kind string, capture_id long, "
           "http binary, payload binary, payload_bytes long, digest string")
+# A record line has a URL, other fields, a 14-digit time among them, and ends in a length.
+RECORD_LINE = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:[^\n]* [0-9]{14} [^\n]*[0-9]\r?$", re.MULTILINE)
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str] | None, bytes]]:
     """(offset, fields of the record line, record) of each record after the version block.
 
-    Lengths count from the end of the record line, so a record may hold anything.  The
-    last record may be cut short; bytes that are no record line end the archive.
+    Lengths count from the end of the record line, so a record may hold anything, and a
+    URL may hold spaces.  The last record may be cut short.  Where a record line should be and
+    none is, reading goes on at the next line that looks like one; what lies between
+    is given with None for its fields.
     """
     at, fields = 0, []
     while at < len(content):
-        if content[at:at + 1] == b"\n":  # records are set apart by a line end
+        if content[at:at + 1] in (b"\n", b"\r"):  # records are set apart by a line end
             at += 1
             continue
         end = content.find(b"\n", at)
-        parts = content[at:end].decode("utf-8", "replace").rstrip("\r").split(" ") if end > 0 else []
-        if len(parts) not in (5, 10) or not parts[-1].isdigit():
-            return
+        line = content[at:end].decode("utf-8", "replace").rstrip("\r") if end > 0 else ""
+        parts = line.rsplit(" ", len(fields) - 1) if fields and not line.startswith("filedesc:") else line.split(" ")
+        if len(parts) not in (5, 10) or not re.fullmatch("[0-9]+", parts[-1]):
+            found = RECORD_LINE.search(content, end + 1) if end > 0 else None
+            after = found.start() if found else len(content)
+            yield at, None, content[at:after]
+            at = after
+            continue
         block = content[end + 1:end + 1 + int(parts[-1])]
         if parts[0].startswith("filedesc:"):
             lines = block.decode("utf-8", "replace").splitlines()
             fields = lines[1].split(" ") if len(lines) > 1 else []
+            if len(fields) not in (5, 10):
+                fields = []
         else:
-            if len(fields) != len(parts):
-                fields = ["URL", "IP-address", "Archive-date", "Content-type"] + (
-                    ["Result-code", "Checksum", "Location", "Offset", "Filename"] if len(parts) == 10 else []) + ["Archive-length"]
-            yield at, dict(zip(fields, parts)), block
+            names = fields or ["URL", "IP-address", "Archive-date", "Content-type"] + (
+                ["Result-code", "Checksum", "Location", "Offset", "Filename"] if len(parts) == 10 else []) + ["Archive-length"]
+            yield at, dict(zip(names, parts)), block
         at = end + 1 + int(parts[-1])
 
 
@@ -87,13 +98,16 @@ def _number(text: str | None) -> int | None:
 def records(arcs: DataFrame, id_header: str) -> DataFrame:
     """One row per record of ARC archives (columns name, content); null content holds none.
 
-    capture_id is the integer in the archived response's `id_header`, if any.
+    capture_id is the integer in the archived response's `id_header`, if any.  Bytes that belong to
+    no record are left out; unread_parts lists them.
     """
     def parse(batches):
         for batch in batches:
             for name, content in zip(*(c.to_pylist() for c in batch.columns)):
                 rows = []
                 for offset, fields, block in parse_arc(content or b""):
+                    if fields is None:
+                        continue
                     http, payload = split_http(block)
                     rows.append((
                         f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}:{offset}')}", fields["URL"],
@@ -106,6 +120,18 @@ def records(arcs: DataFrame, id_header: str) -> DataFrame:
     return arcs.select("name", "content").mapInArrow(parse, RECORD)
 
 
+def unread_parts(arcs: DataFrame) -> DataFrame:
+    """(name, offset, n_bytes) of every part of ARC archives that has no readable record line."""
+    def parse(batches):
+        for batch in batches:
+            for name, content in zip(*(c.to_pylist() for c in batch.columns)):
+                rows = [(name, offset, len(block)) for offset, fields, block in parse_arc(content or b"") if fields is None]
+                if rows:
+                    yield _batch(rows, [pa.string(), pa.int64(), pa.int64()])
+
+    return arcs.select("name", "content").mapInArrow(parse, "name string, offset long, n_bytes long")
+
+
 def _batch(rows, types):
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [str(i) for i in range(len(types))])
 

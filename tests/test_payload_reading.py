@@ -1,13 +1,17 @@
 """What payloads hold comes out as it was written, however odd the JSON."""
 
+import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import envelope, raw_rows
+from vitalflow.functions.digest import plain_number
 from vitalflow.operators import canonical as can
 from vitalflow.operators import ingest as ing
 from vitalflow.session import new_run_dir
+from vitalflow.sources.tables import SCHEMAS
 
 
 def test_repeated_keys_keep_the_last_value_and_unreadable_payloads_are_reported(spark):
@@ -42,3 +46,24 @@ def test_main_source_wins_and_others_fill_gaps(spark):
         ("steps_count", Decimal(8), "supplement", None, Decimal(8), False),
         ("steps_count", Decimal("1.5"), "main", Decimal("1.5"), Decimal(9), True),
         ("stress_level_avg", Decimal(30), "supplement", None, Decimal(30), False)]
+
+
+def test_requests_match_by_value_of_their_numbers(spark):
+    def row(request, second, payload):
+        return (request, "wearable_health", "k", "2024-01-02T00:00:00+08:00", payload, dt.datetime(2024, 1, 2, 0, 0, second))
+
+    requests = spark.createDataFrame([row("a", 1, '{"n": [100, 1.5, 0], "s": "1.0"}'), row("b", 2, '{"s":"1.0","n":[1e2,1.50,-0.0]}'),
+                                      row("c", 3, '{"n": [100, 1.5, 0], "s": "1"}'), row("d", 4, '{"n": [100, 1.51, 0], "s": "1.0"}')],
+                                     "request_id string, source_id string, external_id string, occurred_at string, payload string, received_at timestamp")
+    none = spark.createDataFrame([], SCHEMAS["raw_event"])
+    first = {r.request_id: r.outcome for r in ing.classify(requests, none).collect()}
+    assert first == {"a": "accepted", "b": "replay", "c": "conflict", "d": "conflict"}
+    stored = ing.raw_rows_for(ing.classify(requests.where("request_id = 'b'"), none), dt.datetime(2024, 1, 3))
+    again = {r.request_id: r.outcome for r in ing.classify(requests, stored).collect()}
+    assert again == {"a": "replay", "b": "replay", "c": "conflict", "d": "conflict"}
+
+
+@pytest.mark.parametrize("written, plain", [("1.0", "1"), ("-0", "0"), ("1E+2", "100"), ("12.340", "12.34"), ("5e-3", "0.005"),
+                                            ("1e99999", "1e99999"), ("123456789012345678901234567890.10", "123456789012345678901234567890.1")])
+def test_plain_numbers(written, plain):
+    assert plain_number(written) == plain

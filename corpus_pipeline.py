@@ -32,7 +32,10 @@ def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: five-word shingles, similarity 0.8."""
+    """One document of each group of near duplicates: five-word shingles, similarity 0.8.
+
+    Rows with the same doc_id are one document and stay or go together; rows without one stay.
+    """
     groups = near_duplicates(docs, size=5, percent=80)
     return docs.join(groups.where("not doc_id <=> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from vitalflow.llm.staging import Staging
+
 CHUNK = 1 << 16  # bytes that travel as one row
 LOG_BITS = 26    # 8 MB a filter
 
@@ -73,7 +75,8 @@ def seen(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarra
         yield from pack(chunks)
 
     schema = "chunk int, once binary, twice binary"
-    merged = df.mapInArrow(scan, schema).repartition(max(2, min(64, size // chunk)), "chunk").mapInArrow(merge, schema)
+    merged = Staging(df.sparkSession, "filters").write(
+        df.mapInArrow(scan, schema).repartition(max(2, min(64, size // chunk)), "chunk").mapInArrow(merge, schema))
     once, twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
     for row in merged.toLocalIterator():
         at = slice(row.chunk * chunk, (row.chunk + 1) * chunk)

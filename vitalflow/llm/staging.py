@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalflow.session import new_run_dir, remove_own_folder
 
 
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# While a table is written: what a Python worker gets at once is bounded in bytes, as rows may be long
+# texts or sets, and shuffle files go when the table is complete, as nothing reads them again.
+WHILE_WRITING = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+                 "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Staging:
@@ -25,13 +28,14 @@ class Staging:
         path = f"{self.root}/t{self.count}"
         self.count += 1
         schema = df.schema
-        # Rows may be long texts or sets: what a Python worker gets at once is bounded in bytes.
-        before = self.spark.conf.get(BATCH_BYTES)
-        self.spark.conf.set(BATCH_BYTES, "16m")
+        before = {name: self.spark.conf.get(name) for name in WHILE_WRITING}
+        for name, value in WHILE_WRITING.items():
+            self.spark.conf.set(name, value)
         try:
             df.write.parquet(path)
         finally:
-            self.spark.conf.set(BATCH_BYTES, before)
+            for name, value in before.items():
+                self.spark.conf.set(name, value)
         out = self.spark.read.schema(schema).parquet(path)
         self.paths[id(out)] = path
         out._staged_path = path

@@ -211,9 +211,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         yield from found.settle()
 
     coarse = staging.write(docs.select("key", "text").mapInArrow(large, FOUND))
-    # Blocks to split: their common part repeats, but for one text at least the whole block does not.
-    single = counted(coarse).where("n = 1 and core != 0").select("core")
-    opened = sc.broadcast(seen(coarse.where("string is null and core is not null").select("core").union(single),
+    settled = staging.write(settle(coarse))
+    staging.drop(coarse)
+    opened = sc.broadcast(seen(settled.where("core is not null").select("core"),
                                lambda b: iter([b.column(0).to_numpy().view(np.uint64)]), FILTER_BITS)[0])
 
     def small(batches):
@@ -233,14 +233,20 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         yield from found.settle()
 
     fine = staging.write(docs.select("key", "text").mapInArrow(small, FOUND))
-    parts = [t.where("string is null and key is not null").select("key", "start", "end") for t in (coarse, fine)]
-    parts += [counted(t).where("n > 1 and key is not null").select("key", "start", "end") for t in (coarse, fine)]
-    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+    return settled.where("key is not null").select("key", "start", "end").union(
+        settle(fine).where("key is not null").select("key", "start", "end"))
 
 
-def counted(found: DataFrame) -> DataFrame:
-    """Adds n, in how many rows a string was found; rows without a text count as two."""
-    return found.where("string is not null").selectExpr("*", "sum(if(key is null, 2, 1)) over (partition by string) as n")
+def settle(found: DataFrame) -> DataFrame:
+    """(key, start, end) of strings found more than once; only (core) of blocks to split.
+
+    Those are blocks whose common part repeats, while for one text at least the whole block
+    does not.  A row without a text stands for two others.
+    """
+    counted = found.where("string is not null").selectExpr("*", "sum(if(key is null, 2, 1)) over (partition by string) > 1 as again")
+    return found.where("string is null").select("key", "start", "end", "core").union(
+        counted.where("if(again, key is not null, core != 0)")
+        .selectExpr("if(again, key, null)", "if(again, start, null)", "if(again, end, null)", "if(again, null, core)"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

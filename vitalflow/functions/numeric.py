@@ -34,6 +34,12 @@ def exact_mean4(col_name: str) -> Column:
                   f"ELSE cast(cast({q} as decimal(20,0)) * 0.0001BD as {DECIMAL}) END")
 
 
+def mean4_of_sum(sum_sql: str, count_sql: str) -> Column:
+    """Row-wise: the mean of values with a given exact decimal sum and count, rounded half up to 4 places."""
+    q = _half_up_quotient(f"cast(({sum_sql}) * 10000 as decimal(38,0))", f"({count_sql})")
+    return F.expr(f"CASE WHEN ({count_sql}) > 0 THEN cast(cast({q} as decimal(20,0)) * 0.0001BD as {DECIMAL}) END")
+
+
 def divide_round4(col_sql: str, divisor: int) -> Column:
     """Row-wise: a decimal(18,4) value divided by an integer, rounded half up to 4 places."""
     u = f"cast(({col_sql}) * 10000 as decimal(38,0))"

@@ -390,3 +390,23 @@ def backfill_gaps(events: DataFrame, as_of: dt.date, max_days: int = 30) -> Data
     return ranges.select("*", F.expr("cast(datediff(range_end, range_start) + 1 AS bigint)").alias("missing_days"),
                          F.expr("timestamp_seconds(unix_date(range_start) * 86400L - 28800)").alias("backfill_start_at"),
                          F.expr("timestamp_seconds(unix_date(range_end) * 86400L + 86399 - 28800)").alias("backfill_end_at"))
+
+
+def fetch_retries(fetch_outcome: DataFrame, sync_job: DataFrame) -> DataFrame:
+    """Metric fetches whose latest attempt failed, with the length of the unbroken run of failures.
+
+    Attempts at one fetch are ordered by their job's trigger time, then job id.  Sign-ins
+    and outcomes of unknown jobs are left out.
+    """
+    fetch = ["system_code", "connector_code", "metric_type", "fetch_date"]
+    failed = F.coalesce(F.col("outcome").isin("error", "send_failed"), F.lit(False))
+    latest_first = Window.partitionBy(*fetch).orderBy(F.desc("triggered_at"), F.desc("job_id"))
+    attempts = (fetch_outcome.where("NOT metric_type <=> 'login'")
+                .join(sync_job.select("job_id", "system_code", "connector_code", "triggered_at"), "job_id")
+                .withColumn("later_or_same_ended", F.count_if(~failed).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))))
+    order = F.struct("triggered_at", "job_id")
+    return (attempts.groupBy(*fetch).agg(
+        F.max_by("outcome", order).alias("last_outcome"), F.max_by("job_id", order).alias("last_job_id"),
+        F.count_if(F.col("later_or_same_ended") == 0).alias("failed_attempts"),
+        F.coalesce(F.bool_or(F.col("outcome") == "ingested"), F.lit(False)).alias("ever_ingested"))
+        .where("failed_attempts > 0"))

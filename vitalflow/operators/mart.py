@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.functions.numeric import DECIMAL, exact_mean4
@@ -65,6 +65,33 @@ def daily_overview(summary: DataFrame, refreshed_at=None) -> DataFrame:
             .withColumn("updated_at", updated).select(*OVERVIEW_COLUMNS))
 
 
+def metric_values(overview: DataFrame) -> DataFrame:
+    """(account_ref, stat_date, metric_name, metric_value): the headline metrics that an account's day has."""
+    pairs = ", ".join(f"struct('{m}' AS metric_name, {m} AS metric_value)" for m in OVERVIEW_METRICS)
+    return (overview.where("account_ref IS NOT NULL AND stat_date IS NOT NULL")
+            .select("account_ref", "stat_date", F.expr(f"inline(array({pairs}))")).where("metric_value IS NOT NULL"))
+
+
+def metric_baseline(overview: DataFrame, days: int = 28, least_days: int = 7) -> DataFrame:
+    """Each headline value beside the mean and spread of the account's own preceding `days` dates.
+
+    Values more than two standard deviations away are 'high' or 'low'.  Fewer than
+    `least_days` earlier values make no baseline.  The window holds one row a date.
+    """
+    before = Window.partitionBy("account_ref", "metric_name").orderBy(F.unix_date("stat_date")).rangeBetween(-days, -1)
+    # In whole ten-thousandths the mean of equal values is that value exactly, and their deviation 0.
+    units = F.col("metric_value").cast("decimal(18,4)") * 10000
+    enough = F.col("baseline_days") >= least_days
+    value, spread = F.col("metric_value").cast("double"), 2 * F.col("baseline_sd")
+    return (metric_values(overview).select(
+        "*", F.count("metric_value").over(before).alias("baseline_days"),
+        F.sum(units).over(before).cast("double").alias("total"), F.stddev_samp(units.cast("double")).over(before).alias("sd"))
+        .withColumn("baseline_avg", F.when(enough, F.col("total") / F.col("baseline_days") / 10000))
+        .withColumn("baseline_sd", F.when(enough, F.col("sd") / 10000)).drop("total", "sd")
+        .withColumn("status", F.when(~enough, "no_baseline").when(value > F.col("baseline_avg") + spread, "high")
+                    .when(value < F.col("baseline_avg") - spread, "low").otherwise("usual")))
+
+
 ZERO_SUMS = ["duration_seconds", "distance_meters", "calories_kcal", "elevation_gain_meters"]
 NULL_SUMS = ["moving_seconds", "elapsed_seconds", "training_load", "steps_count"]
 MEANS = ["avg_speed_mps", "avg_cadence_rpm", "avg_power_watts", "normalized_power_watts",

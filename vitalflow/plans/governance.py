@@ -34,6 +34,11 @@ def fetch_plan(spark: SparkSession, data_dir: str, as_of_date: str = DEFAULT_AS_
     return gov.fetch_plan(_t(spark, data_dir, "core_source"), _t(spark, data_dir, "connector_option"), as_of_date)
 
 
+def fetch_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches to repeat, as their latest attempt failed."""
+    return gov.fetch_retries(_t(spark, data_dir, "fetch_outcome"), _t(spark, data_dir, "sync_job"))
+
+
 def connector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return gov.connector_health(_t(spark, data_dir, "sync_job"), gov.systems_frame(spark))
 

@@ -185,6 +185,14 @@ def mart_metric_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def mart_metric_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics beside each account's own trailing baseline; written partitioned by stat_date."""
+    b = _builder(spark, data_dir)
+    out = write_table(mart.metric_baseline(b.overview()), _out(spark, "mart_metric_baseline"), "stat_date")
+    b.cleanup()
+    return out
+
+
 def mart_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide daily overview mart; written partitioned by stat_date."""
     b = _builder(spark, data_dir)

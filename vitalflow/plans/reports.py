@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalflow.operators import annotation as ann
 from vitalflow.operators import quality as dq
 from vitalflow.operators.canonical import HEALTH_SOURCE
+from vitalflow.operators.mart import metric_values
 from vitalflow.plans.build import QUALITY_FLAGS, built_layers
 from vitalflow.sources.tables import read_table
 
@@ -203,6 +204,14 @@ def annotated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ann.annotated(ann.admit(_t(spark, data_dir, "annotation"), targets), targets)
 
 
+def annotation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each account's headline metrics differ between days with a label and its other days."""
+    t = built_layers(spark, data_dir)
+    admitted = ann.admit(_t(spark, data_dir, "annotation"), _targets(spark, data_dir))
+    return ann.label_effect(ann.labelled_days(admitted, t["canonical_event"], t["activity_fact"]),
+                            metric_values(t["mart_daily_overview"]))
+
+
 # DuckDB statement of the same result, over views named after the tables.
 LATE_ARRIVAL_REPORT_SQL = """
 SELECT occurred_at, count(*) AS event_count,

@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BooleanType, DateType, IntegerType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, StringType, StructField,
                                StructType, TimestampType)
 
 S, T, B, I = StringType(), TimestampType(), BooleanType(), IntegerType()
+PROFILE = [("user_id", S), ("display_name", S), ("timezone", S), ("gender", S), ("birth_date", DateType()),
+           ("height_cm", DoubleType()), ("weight_kg", DoubleType())]
 
 
 def _schema(*cols: tuple[str, object]) -> StructType:
@@ -33,6 +35,8 @@ SCHEMAS: dict[str, StructType] = {
                           ("label", S), ("value", S), ("created_at", T)),
     "user_account": _schema(("user_id", S), ("email", S), ("password_hash", S), ("status", S),
                             ("profile_completed", B), ("created_at", T), ("updated_at", T)),
+    "user_profile": _schema(*PROFILE, ("updated_at", T)),
+    "profile_submission": _schema(("submission_id", S), *PROFILE, ("submitted_at", T)),
     "user_role": _schema(("user_id", S), ("role_code", S), ("created_at", T)),
     "role_permission": _schema(("role_code", S), ("permission_code", S), ("created_at", T)),
     "user_session": _schema(("session_id", S), ("user_id", S), ("refresh_token_hash", S),

@@ -29,6 +29,13 @@ def test_metric_rows_take_one_scan_and_one_explode_chain(spark, small_dir):
     assert "Exchange" not in plan and "Union" not in plan
 
 
+def test_metric_rows_are_never_broadcast(spark, small_dir):
+    b = LayerBuilder(read_table(spark, small_dir, "raw_event"))
+    plan = _plan(b.metric_rows())
+    assert "BroadcastExchange" not in plan and "LeftAnti" in plan
+    b.cleanup()
+
+
 def test_fact_sums_within_tasks_before_its_shuffle(spark, small_dir):
     b = LayerBuilder(read_table(spark, small_dir, "raw_event"))
     plan = _plan(b.metric_fact())

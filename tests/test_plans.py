@@ -36,6 +36,15 @@ def test_metric_rows_are_never_broadcast(spark, small_dir):
     b.cleanup()
 
 
+def test_merge_of_sources_parses_each_payload_once(spark, small_dir):
+    merged = can.merge_sources(can.canonical_events(read_table(spark, small_dir, "raw_event"), None))
+    spark.conf.set("spark.sql.maxPlanStringLength", str(1 << 20))
+    try:
+        assert merged._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    finally:
+        spark.conf.unset("spark.sql.maxPlanStringLength")
+
+
 def test_fact_sums_within_tasks_before_its_shuffle(spark, small_dir):
     b = LayerBuilder(read_table(spark, small_dir, "raw_event"))
     plan = _plan(b.metric_fact())

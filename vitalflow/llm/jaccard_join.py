@@ -14,6 +14,9 @@ leader: two similar sets that are not both similar to it differ from it in commo
 shingles, enough of them for the first ones, in a fixed order, to meet.  So a large group
 of texts that are alike, but not similar enough, does not cost the square of its size, and
 no similar pair is lost.
+
+Before two sets are brought together, their parities are: about one bit a shingle, where
+again no more bits than shingles differ.  Most pairs that are not similar end there.
 """
 
 from __future__ import annotations
@@ -109,6 +112,18 @@ def sketches(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """For each of 2**k groups of hashes, whether an odd number of them is in the set; 2**k grows with the set."""
+    groups = max(8, 1 << len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles & U(groups - 1)).astype(np.int64), minlength=groups) & 1 > 0).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Number of shingles in which two sets differ at least, from their parities."""
+    x, y = (np.frombuffer(p, np.uint8).reshape(-1, min(len(a), len(b))) for p in (a, b))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(x) ^ np.bitwise_xor.reduce(y)).sum(dtype=np.int64))
+
+
 def _table(names, *columns):
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
@@ -150,8 +165,9 @@ def _members(batches, size, wanted):
         pick = np.flatnonzero(contains(wanted.value, _id_hashes(ids)))
         for at in range(0, len(pick), 200):
             some = pa.array(pick[at:at + 200])
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column(1).take(some), size)]
-            yield _table(["doc_id", "shingles"], ids.take(some), pa.array(sets, pa.list_(pa.int64())))
+            sets = list(shingle_sets(batch.column(1).take(some), size))
+            yield _table(["doc_id", "shingles", "parity"], ids.take(some), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                         pa.array([parity(s) for s in sets], pa.binary()))
 
 
 def _id_hashes(ids: pa.Array) -> np.ndarray:
@@ -180,6 +196,15 @@ def difference_keys(leader: np.ndarray, other: np.ndarray, percent: int) -> np.n
     return np.concatenate(out)
 
 
+def _close(batches, percent):
+    """Pairs that can be similar by their parities, and all under crowded sketches."""
+    for batch in batches:
+        crowded, na, nb, left, right = (batch.column(k).to_pylist() for k in range(2, 7))
+        keep = [c or (100 + percent) * least_difference(x, y) <= (100 - percent) * (m + n)
+                for c, m, n, x, y in zip(crowded, na, nb, left, right)]
+        yield batch.select(["a", "b", "crowded"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _compare(batches, percent):
     """Whether each pair is similar and, under a crowded sketch, the difference keys of b from a."""
     for batch in batches:
@@ -223,14 +248,16 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFr
     wanted = docs.sparkSession.sparkContext.broadcast(
         seen(named.select("first_id"), lambda b: iter([_id_hashes(b.column(0))]), 24)[0])
     shingles = staging.write(
-        docs.mapInArrow(lambda b: _members(b, size, wanted), "doc_id long, shingles array<long>")
-        .join(named, F.col("doc_id") == F.col("first_id")).dropDuplicates(["set_id"]).select("set_id", "n", "shingles"))
+        docs.mapInArrow(lambda b: _members(b, size, wanted), "doc_id long, shingles array<long>, parity binary")
+        .join(named, F.col("doc_id") == F.col("first_id")).dropDuplicates(["set_id"]).select("set_id", "n", "parity", "shingles"))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        sized = (pairs.join(named.select(F.col("set_id").alias("a"), F.col("n").alias("na")), "a")
-                 .join(named.select(F.col("set_id").alias("b"), F.col("n").alias("nb")), "b")
-                 .where(f"crowded or 100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b", "crowded"))
-        both = (sized.join(shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
+        close = staging.write(
+            pairs.join(shingles.selectExpr("set_id a", "n na", "parity pa"), "a").join(shingles.selectExpr("set_id b", "n nb", "parity pb"), "b")
+            .where(f"crowded or 100 * least(na, nb) >= {percent} * greatest(na, nb)")
+            .select("a", "b", "crowded", "na", "nb", "pa", "pb")
+            .mapInArrow(lambda x: _close(x, percent), "a long, b long, crowded boolean"))
+        both = (close.join(shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
                 .join(shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
         return staging.write(both.select("a", "b", "crowded", "left", "right").mapInArrow(
             lambda x: _compare(x, percent), "a long, b long, similar boolean, keys array<long>"))

@@ -1,6 +1,7 @@
 """Physical-plan properties the jobs rely on for scale."""
 
 from vitalflow.operators import canonical as can
+from vitalflow.operators.quality import orphans
 from vitalflow.plans.pipeline import LayerBuilder
 from vitalflow.sources.tables import read_table
 
@@ -45,6 +46,14 @@ def test_merge_of_sources_parses_each_payload_once(spark, small_dir):
         spark.conf.unset("spark.sql.maxPlanStringLength")
 
 
+def test_orphan_check_never_broadcasts_parent_keys(spark):
+    parents = spark.range(50).selectExpr("cast(id AS string) AS k")
+    children = spark.range(40, 53).selectExpr("if(id = 40, NULL, cast(id AS string)) AS k")
+    found = orphans(children, ["k"], parents, ["k"], "children.k")
+    assert "BroadcastExchange" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("children.k", 3, False)]
+
+
 def test_fact_sums_within_tasks_before_its_shuffle(spark, small_dir):
     b = LayerBuilder(read_table(spark, small_dir, "raw_event"))
     plan = _plan(b.metric_fact())

@@ -1,5 +1,6 @@
 """Physical-plan properties the jobs rely on for scale."""
 
+from vitalflow.operators import annotation as ann
 from vitalflow.operators import canonical as can
 from vitalflow.operators.quality import orphans
 from vitalflow.plans.pipeline import LayerBuilder
@@ -54,6 +55,17 @@ def test_orphan_check_never_broadcasts_parent_keys(spark):
     assert [tuple(r) for r in found.collect()] == [("children.k", 3, False)]
 
 
+def test_annotation_targets_are_never_broadcast(spark):
+    events = spark.createDataFrame([("00000000-0000-0000-0000-00000000000a", "x")], "health_event_id string, account_ref string")
+    activities = spark.createDataFrame([("a1", "x")], "activity_event_id string, account_ref string")
+    notes = spark.createDataFrame([(1, "health_activity_event", "a1", "Rest", "yes"), (2, "health_activity_event", "a2", "Rest", "yes")],
+                                  "annotation_id long, target_type string, target_id string, label string, value string")
+    targets = ann.annotation_targets(events, activities)
+    verdicts = ann.admit(notes, targets)
+    assert "BroadcastExchange" not in _plan(verdicts) + _plan(ann.annotated(verdicts, targets))
+    assert sorted((r.annotation_id, r.verdict) for r in verdicts.collect()) == [(1, "accepted"), (2, "not_found")]
+
+
 def test_fact_sums_within_tasks_before_its_shuffle(spark, small_dir):
     b = LayerBuilder(read_table(spark, small_dir, "raw_event"))
     plan = _plan(b.metric_fact())

@@ -66,6 +66,17 @@ def test_annotation_targets_are_never_broadcast(spark):
     assert sorted((r.annotation_id, r.verdict) for r in verdicts.collect()) == [(1, "accepted"), (2, "not_found")]
 
 
+def test_days_and_values_of_labels_are_never_broadcast(spark):
+    events = spark.sql("SELECT 'e1' AS health_event_id, 'x' AS account_ref, date'2024-01-01' AS metric_date")
+    facts = spark.sql("SELECT 'a1' AS activity_event_id, 'x' AS account_ref, date'2024-01-02' AS activity_date")
+    admitted = spark.sql("SELECT 'health_activity_event' AS target_type, 'a1' AS target_id, 'Rest' AS label, 'accepted' AS verdict")
+    values = spark.sql("SELECT 'x' AS account_ref, date'2024-01-01' + cast(id AS int) AS stat_date, 'steps' AS metric_name, "
+                       "cast(id AS decimal(18,4)) AS metric_value FROM range(3)")
+    effect = ann.label_effect(ann.labelled_days(admitted, events, facts), values)
+    assert "BroadcastExchange" not in _plan(effect)
+    assert [(r.label, r.labelled_days, r.other_days) for r in effect.collect()] == [("rest", 1, 2)]
+
+
 def test_fact_sums_within_tasks_before_its_shuffle(spark, small_dir):
     b = LayerBuilder(read_table(spark, small_dir, "raw_event"))
     plan = _plan(b.metric_fact())

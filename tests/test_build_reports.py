@@ -23,6 +23,11 @@ def test_quality_checks_pass_on_given_data(spark, small_dir):
         assert all(r["passed"] for r in frame.collect())
 
 
+def test_event_ids_are_never_broadcast_by_reports(spark, small_dir):
+    for report in (reports.dq_assertions, reports.orphan_trace):
+        assert "BroadcastExchange" not in report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_paging_is_a_window_of_the_total_order(spark, small_dir):
     page2 = serving.mart_overview_page(spark, small_dir, page=2, page_size=5).collect()
     assert [r["row_num"] for r in page2] == [6, 7, 8, 9, 10]

@@ -7,17 +7,21 @@ next refinement in turn.  Only strings still in a bucket of two or more go on:
 
 1. 32-byte strings at anchors (the least identifier among the starts of a window, so
    equal windows have equal anchors) stand for all 169 windows around them.
-2. If the text around an anchor occurs again as a whole, all its windows repeat.
+2. A window reaches at least 84 bytes beyond its anchor to the left or to the right.
+   Anchors go on only with those sides on which 84 more bytes occur again, so common
+   phrases end here.
+3. If the text around an anchor occurs again as a whole, all its windows repeat.
    Otherwise they are split into 13 blocks, and those blocks into single windows.
 
-Fixed-size filters keep single-member buckets from being shuffled; what they let
-through is counted exactly.  Each task first settles repeats among its own strings, so
+Identifiers are counted first, and those found again go into filters sized by their
+number.  The filters keep single-member buckets out of the shuffle of found strings; what
+they let through is counted exactly.  Each task first settles repeats among its own strings, so
 a string of any frequency reaches the shuffle at most once per task and flush.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +39,10 @@ WINDOWS = LENGTH - SEED + 1   # 169 windows hold a seed
 BLOCK = 13                    # 13 blocks of 13 windows
 PAD = 2 * LENGTH
 SLICE = 1 << 16
-FILTER_BITS, BLOCK_FILTER_BITS = 27, 28
+SIDE = (LENGTH - SEED) // 2   # 84 bytes beside a seed
+MOST_BITS = 30                # logarithm of the largest filter's size, 128 MB
 FLUSH = 1_000_000
-WHOLE, BLOCK_CORE, BLOCK_ALL, WINDOW = (U(k * 0x1000193) for k in range(1, 5))
+WHOLE, BLOCK_CORE, BLOCK_ALL, WINDOW, LEFT, RIGHT = (U(k * 0x1000193) for k in range(1, 7))
 
 
 def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,6 +106,32 @@ def _anchored(column: pa.Array) -> Iterator[tuple]:
         yield first, strings, places, seeds, whole, least
 
 
+def _sides(strings, places):
+    """Identifiers of the seeds at `places` with the bytes to their left, and with those to their right."""
+    return mix(strings.at(places - SIDE, SIDE + SEED) + LEFT), mix(strings.at(places, SIDE + SEED) + RIGHT)
+
+
+def filter_of(ids: DataFrame) -> np.ndarray:
+    """Filter of a column of identifiers, with 16 bits or more for each as long as it stays within its largest size."""
+    bits = min(max((16 * ids.count()).bit_length(), 20), MOST_BITS)
+    return seen(ids, lambda b: iter([b.column(0).to_numpy().view(np.uint64)]), bits)[0]
+
+
+def found_again(texts: DataFrame, ids_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], staging: Staging) -> np.ndarray:
+    """Filter of the identifiers that `ids_of` finds more than once in all texts."""
+    def scan(batches):
+        for batch in batches:
+            for ids in ids_of(batch):
+                ids, n = np.unique(ids, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(n)], ["id", "n"])
+
+    counted = texts.mapInArrow(scan, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    again = staging.write(counted.where("n > 1").select("id"))
+    out = filter_of(again)
+    staging.drop(again)
+    return out
+
+
 def _once_each(values: np.ndarray, maybe: np.ndarray, done: set) -> np.ndarray:
     """All values that are surely single, and the first of each other value in this task."""
     keep = ~maybe
@@ -117,11 +148,14 @@ def _once_each(values: np.ndarray, maybe: np.ndarray, done: set) -> np.ndarray:
 
 def _blocks(strings, places, seeds, whole, least, repeats, done):
     """Blocks of the anchors to refine: (starts, identifier of the common part, of the whole block)."""
-    again = contains(repeats, seeds)
-    pick = np.flatnonzero(again)
+    left, right = (contains(repeats, side) for side in _sides(strings, places))
+    pick = np.flatnonzero(left | right)
     pick = pick[_once_each(whole[pick], contains(repeats, whole[pick]), done)]
-    starts = (places[pick] - (WINDOWS - 1))[:, None] + np.arange(WINDOWS)
-    own = (least[np.minimum(starts, len(least) - 1)] == seeds[pick][:, None]).reshape(-1, BLOCK, BLOCK)
+    window = np.arange(WINDOWS)
+    starts = (places[pick] - (WINDOWS - 1))[:, None] + window
+    own = least[np.minimum(starts, len(least) - 1)] == seeds[pick][:, None]
+    own &= (left[pick][:, None] & (window <= SIDE)) | (right[pick][:, None] & (window >= SIDE))
+    own = own.reshape(-1, BLOCK, BLOCK)
     who, block = np.nonzero(own.any(2))
     starts = starts[who, block * BLOCK]
     return (starts, mix(strings.at(starts + BLOCK - 1, LENGTH - BLOCK + 1) + BLOCK_CORE),
@@ -179,18 +213,18 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     sc, staging = docs.sparkSession.sparkContext, Staging(docs.sparkSession, "strings")
     texts = docs.select("text")
 
-    def seeds(batch):
-        for _, _, _, seeds, whole, _ in _anchored(batch.column(0)):
-            yield np.concatenate((seeds, whole))
+    def surroundings(batch):
+        for _, strings, places, _, whole, _ in _anchored(batch.column(0)):
+            yield np.concatenate((*_sides(strings, places), whole))
 
-    repeats = sc.broadcast(seen(texts, seeds, FILTER_BITS)[1])
+    repeats = sc.broadcast(found_again(texts, surroundings, staging))
     done = set()
 
     def blocks(batch):
         for _, strings, places, seeds, whole, least in _anchored(batch.column(0)):
             yield np.concatenate(_blocks(strings, places, seeds, whole, least, repeats.value, done)[1:])
 
-    block_repeats = sc.broadcast(seen(texts, blocks, BLOCK_FILTER_BITS)[1])
+    block_repeats = sc.broadcast(found_again(texts, blocks, staging))
 
     def large(batches):
         """Whole surroundings and blocks that may repeat; common parts of blocks that surely don't."""
@@ -198,7 +232,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         for batch in batches:
             keys, split = batch.column(0).to_numpy(), []
             for first, strings, places, seeds, whole, least in _anchored(batch.column(1)):
-                twice = contains(repeats.value, seeds) & contains(repeats.value, whole)
+                twice = contains(repeats.value, whole)
                 found.add(keys[first:], strings, whole[twice], np.zeros(twice.sum(), np.uint64), places[twice] - (WINDOWS - 1), LENGTH + WINDOWS - 1)
                 starts, core, every = _blocks(strings, places, seeds, whole, least, repeats.value, done)
                 maybe = contains(block_repeats.value, every)
@@ -213,8 +247,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     coarse = staging.write(docs.select("key", "text").mapInArrow(large, FOUND))
     settled = staging.write(settle(coarse))
     staging.drop(coarse)
-    opened = sc.broadcast(seen(settled.where("core is not null").select("core"),
-                               lambda b: iter([b.column(0).to_numpy().view(np.uint64)]), FILTER_BITS)[0])
+    opened = sc.broadcast(filter_of(settled.where("core is not null").select("core")))
 
     def small(batches):
         """The single windows of those blocks."""

@@ -1,5 +1,8 @@
 """Physical-plan properties the jobs rely on for scale."""
 
+import datetime as dt
+from decimal import Decimal
+
 from vitalflow.operators import annotation as ann
 from vitalflow.operators import canonical as can
 from vitalflow.operators.quality import orphans
@@ -67,11 +70,13 @@ def test_annotation_targets_are_never_broadcast(spark):
 
 
 def test_days_and_values_of_labels_are_never_broadcast(spark):
-    events = spark.sql("SELECT 'e1' AS health_event_id, 'x' AS account_ref, date'2024-01-01' AS metric_date")
-    facts = spark.sql("SELECT 'a1' AS activity_event_id, 'x' AS account_ref, date'2024-01-02' AS activity_date")
-    admitted = spark.sql("SELECT 'health_activity_event' AS target_type, 'a1' AS target_id, 'Rest' AS label, 'accepted' AS verdict")
-    values = spark.sql("SELECT 'x' AS account_ref, date'2024-01-01' + cast(id AS int) AS stat_date, 'steps' AS metric_name, "
-                       "cast(id AS decimal(18,4)) AS metric_value FROM range(3)")
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    events = spark.createDataFrame([("e1", "x", first)], "health_event_id string, account_ref string, metric_date date")
+    facts = spark.createDataFrame([("a1", "x", second)], "activity_event_id string, account_ref string, activity_date date")
+    admitted = spark.createDataFrame([("health_activity_event", "a1", "Rest", "accepted")],
+                                     "target_type string, target_id string, label string, verdict string")
+    values = spark.createDataFrame([("x", day, "steps", Decimal(n)) for n, day in enumerate((first, second, dt.date(2024, 1, 3)))],
+                                   "account_ref string, stat_date date, metric_name string, metric_value decimal(18,4)")
     effect = ann.label_effect(ann.labelled_days(admitted, events, facts), values)
     assert "BroadcastExchange" not in _plan(effect)
     assert [(r.label, r.labelled_days, r.other_days) for r in effect.collect()] == [("rest", 1, 2)]

@@ -126,11 +126,12 @@ def _raised(n: Column | str, weight: float) -> Column:
     return F.when(n > 0, F.pow(PRIOR + n * F.exp(-F.col("low")), F.lit(weight))).otherwise(PRIOR ** weight)
 
 
-def mix_in(rows: DataFrame) -> DataFrame:
+def mix_in(rows: DataFrame, staging: Staging | None = None) -> DataFrame:
     """Adds `cost`, the natural logarithm of the mixed prediction, to (context, n, low, ...).
 
     There is one row for each outcome after a context; n: its training count; low: logarithm
-    of the shorter context's prediction.  Outcomes without a row share what is left.
+    of the shorter context's prediction.  Outcomes without a row share what is left.  The
+    result reads a table of contexts in `staging`.
     """
     chance, tries = F.exp("low"), range(len(MIX_WEIGHTS))
     sums = rows.where("n > 0").groupBy("context").agg(
@@ -139,7 +140,7 @@ def mix_in(rows: DataFrame) -> DataFrame:
         *[F.sum(F.col("n") * chance * (_raised("n", w) - _raised("n - 1", w))).alias(f"own{k}") for k, w in enumerate(MIX_WEIGHTS)])
     left = F.greatest(1 - F.col("listed"), F.lit(0.0))
     gate = F.least(F.floor(F.log2("seen")), F.lit(GATES - 1)).cast("int")
-    sums = Staging(rows.sparkSession, "contexts").write(sums.select(
+    sums = (staging or Staging(rows.sparkSession, "contexts")).write(sums.select(
         "context", "seen", "gain", gate.alias("gate"), *[(F.col(f"z{k}") + left * PRIOR ** w).alias(f"z{k}") for k, w in enumerate(MIX_WEIGHTS)],
         *[f"own{k}" for k in tries]))
     fits = sums.groupBy("gate").agg(*[
@@ -155,6 +156,14 @@ def mix_in(rows: DataFrame) -> DataFrame:
             .withColumn("cost", F.col("low") + F.coalesce(raised - F.col("scale"), F.lit(0.0))).drop("gate", "scale"))
 
 
+def _priced(rows: DataFrame, staging: Staging, *columns: Column | str) -> DataFrame:
+    """These columns of the mixed predictions, written; the table of contexts goes."""
+    contexts = Staging(rows.sparkSession, "contexts")
+    out = staging.write(mix_in(rows, contexts).select(*columns))
+    contexts.clear()
+    return out
+
+
 def spell(vocabulary: DataFrame, staging: Staging) -> DataFrame:
     """(key, spelled): natural logarithm of the chance that a new word is spelled like this one."""
     counted = staging.write(
@@ -165,9 +174,14 @@ def spell(vocabulary: DataFrame, staging: Staging) -> DataFrame:
         rows = counted.where(F.col("level") == level)
         rows = (rows.withColumn("low", F.lit(float(-np.log(256)))) if costs is None else
                 rows.join(costs.select(F.col("key").alias("shorter"), F.col("cost").alias("low")), "shorter"))
-        costs = staging.write(mix_in(rows.select("key", "context", "n", "low")).select("key", "cost"))
+        shorter, costs = costs, _priced(rows.select("key", "context", "n", "low"), staging, "key", "cost")
+        if shorter is not None:
+            staging.drop(shorter)
+    staging.drop(counted)
     letters = vocabulary.select("key", "word").mapInArrow(_spelled, "word long, key long")
-    return letters.join(costs, "key").groupBy(F.col("word").alias("key")).agg(F.sum("cost").alias("spelled"))
+    spelled = staging.write(letters.join(costs, "key").groupBy(F.col("word").alias("key")).agg(F.sum("cost").alias("spelled")))
+    staging.drop(costs)
+    return spelled
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,14 +217,17 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as strin
     share = F.when(F.col("n") > 0, F.log((1 - new_word) * F.col("n") / max(total, 1) + new_word * F.exp("spelled"))).otherwise(
         F.col("spelled") + float(np.log(new_word)))
     last = spark.range(1).select(F.lit(int(END.view(np.int64))).alias("key"), F.lit(ends).cast("long").alias("times"), F.lit(float(np.log(end))).alias("low"))
-    single = staging.write(vocabulary.select("key", "n").join(spell(vocabulary, staging), "key")
+    spelled = spell(vocabulary, staging)
+    single = staging.write(vocabulary.select("key", "n").join(spelled, "key")
                            .select("key", F.col("n").alias("times"), (share + float(np.log(1 - end))).alias("low")).union(last))
+    staging.drop(vocabulary, spelled)
     total, kinds = total + ends, kinds + (ends > 0)
 
     tokens = docs.mapInArrow(_pairs, "doc_id long, held_out boolean, context long, key long")
     pairs = tokens.groupBy("context", "key").agg(F.count_if(~F.col("held_out")).alias("n"))
-    priced = mix_in(staging.write(pairs.join(single, "key")))
-    priced = staging.write(priced.select(F.xxhash64("context", "key").alias("pair"), "times", "cost"))
+    pairs = staging.write(pairs.join(single, "key"))
+    priced = _priced(pairs, staging, F.xxhash64("context", "key").alias("pair"), "times", "cost")
+    staging.drop(pairs, single)
 
     scores = (tokens.select("doc_id", F.xxhash64("context", "key").alias("pair")).join(priced, "pair").groupBy("doc_id").agg(
         F.count("*").alias("n_tokens"), F.count_if(F.col("times") > 0).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
